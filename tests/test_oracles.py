@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from relgraph.plans import crawl_load, degree_job, ranking_job, store_graph
+from relgraph.plans import crawl_load, degree_job, graph_algorithms, load_jobs, ranking_job, store_graph
 from relgraph.plans.oracles import load_oracles
 from tests.compare import assert_same_rows
 
@@ -47,6 +47,24 @@ QUERIES = {
     "load_validation": crawl_load.load_validation,
     "file_row_counts": crawl_load.file_row_counts,
     "crawl_progress_report": crawl_load.crawl_progress_report,
+    "parse_crawl_csv": crawl_load.parse_crawl_csv,
+    "personalized_pagerank": ranking_job.personalized_pagerank,
+    "hits_scores": graph_algorithms.hits_scores,
+    "label_propagation_communities": graph_algorithms.label_propagation_communities,
+    "two_hop_reach": graph_algorithms.two_hop_reach,
+    "triangle_count": graph_algorithms.triangle_count,
+    "clustering_coefficient": graph_algorithms.clustering_coefficient,
+    "weakly_connected_components": graph_algorithms.weakly_connected_components,
+    "strongly_connected_components": graph_algorithms.strongly_connected_components,
+    "load_graph": load_jobs.load_graph,
+    "load_graph_from_csv": load_jobs.load_graph_from_csv,
+    "load_all_crawl_batches": load_jobs.load_all_crawl_batches,
+    "incremental_crawl_upsert": load_jobs.incremental_crawl_upsert,
+    "snapshot_changes": load_jobs.snapshot_changes,
+    "crawl_edge_diff": load_jobs.crawl_edge_diff,
+    "resume_edge_build": load_jobs.resume_edge_build,
+    "crawl_pagerank_top10": load_jobs.crawl_pagerank_top10,
+    "convert_crawl_job": load_jobs.convert_crawl,
 }
 
 ORACLES = load_oracles()
