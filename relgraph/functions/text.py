@@ -48,9 +48,9 @@ def related_list_length(fields) -> Column:
     return F.greatest(F.size(_col(fields)) - F.lit(9), F.lit(0))
 
 
-def crawl_fields(line) -> list[Column]:
-    """The ten named text columns of a raw crawl line, in crawl order."""
-    fields = split_fields(line)
+def crawl_fields(fields) -> list[Column]:
+    """The ten named text columns of a split crawl line, in crawl order."""
+    fields = _col(fields)
     cols = [field_at(fields, i).alias(name) for i, name in enumerate(CRAWL_FIELDS[:9])]
     cols.append(pack_related_ids(fields).alias("related_ids"))
     return cols

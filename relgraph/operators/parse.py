@@ -30,7 +30,10 @@ def parse_crawl_records(lines: DataFrame, keep: list[str] | None = None) -> Data
     columns carried along (by default the line key).
     """
     keep = LINE_KEY if keep is None else keep
-    return lines.select(*keep, *text.crawl_fields("line"))
+    # Split once in its own projection; the ten fields then read the array
+    # instead of repeating the strip and split for every field.
+    split = lines.select(*keep, text.split_fields("line").alias("_fields"))
+    return split.select(*keep, *text.crawl_fields("_fields"))
 
 
 def type_video_columns(rows: DataFrame) -> DataFrame:
