@@ -8,6 +8,7 @@ import pytest
 
 from relgraph.plans import crawl_load, degree_job, graph_algorithms, load_jobs, ranking_job, store_graph
 from relgraph.plans.oracles import load_oracles
+from relgraph.streaming import jobs as streams
 from tests.compare import assert_same_rows
 
 QUERIES = {
@@ -65,6 +66,12 @@ QUERIES = {
     "resume_edge_build": load_jobs.resume_edge_build,
     "crawl_pagerank_top10": load_jobs.crawl_pagerank_top10,
     "convert_crawl_job": load_jobs.convert_crawl,
+    "stream_dedup_lines": streams.stream_dedup_lines,
+    "stream_crawl_ingest": streams.stream_crawl_ingest,
+    "stream_graph_refresh": streams.stream_graph_refresh,
+    "stream_crawl_throughput": streams.stream_crawl_throughput,
+    "stream_hot_targets_hourly": streams.stream_hot_targets_hourly,
+    "stream_in_degree_counts": streams.stream_in_degree_counts,
 }
 
 ORACLES = load_oracles()
