@@ -31,8 +31,8 @@ def to_integer(c) -> Column:
     text = _col(c)
     whole = F.regexp_extract(text, r"^\s*([+-]?[0-9]*)", 1)
     # A bare fraction such as ".5" or "-.5" has an empty integer part: zero.
-    whole = F.regexp_replace(whole, r"^([+-]?)$", "${1}0")
-    return F.when(text.rlike(INTEGER_TEXT), whole.try_cast("bigint"))
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_TEXT), value)
 
 
 def to_float(c) -> Column:
