@@ -19,14 +19,21 @@ from relgraph.session import checkpoint_root, shuffle_partitions
 def pinned(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``keys`` and cut its lineage with a checkpoint."""
     spark = df.sparkSession
-    checkpoint_root(spark)
-    return df.repartition(shuffle_partitions(spark), *keys).checkpoint(eager=True)
+    return cut(df.repartition(shuffle_partitions(spark), *keys))
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably, keeping its partitioning, and drop its lineage."""
+    """Materialise ``df`` reliably, keeping its partitioning, and drop its lineage.
+
+    The frame is cached while the checkpoint is written, so the plan runs
+    once: the checkpoint write reads the cached blocks instead of computing
+    the round a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def scalar(df: DataFrame, default=None):

@@ -16,12 +16,11 @@ def latest_per_id(rows: DataFrame, order: Sequence[str] = ("file_seq", "line_no"
 
     A later null erases an earlier value; nothing is merged per column.  Rows
     without an id are left out (set them aside with :func:`rows_without_id`).
-    The maximum over a struct led by the order columns is an ordinary
-    aggregate, so it is combined on the map side: a video crawled on very
-    many lines never lands whole in one task.
+    ``max_by`` over the order is an ordinary aggregate, so it is combined on
+    the map side: a video crawled on very many lines never lands whole in
+    one task.
     """
-    packed = F.max(F.struct(*[F.col(c).alias(f"_order{i}") for i, c in enumerate(order)],
-                            *[F.col(c) for c in columns]))
+    packed = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*[F.col(c) for c in order]))
     return (rows.where(F.col("video_id").isNotNull())
             .groupBy("video_id").agg(packed.alias("w"))
             .select("video_id", *[F.col(f"w.{c}").alias(c) for c in columns]))

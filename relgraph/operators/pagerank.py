@@ -26,8 +26,14 @@ from relgraph.operators.iterate import cut, max_abs_change, pinned
 
 
 def _links(edges: DataFrame) -> DataFrame:
-    outdeg = edges.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("outdeg"))
-    return pinned(edges.select("src", "dst").join(outdeg, "src"), "src")
+    """Edges with their source's out-degree, partitioned by source.
+
+    The edges are pinned first; the out-degree count and the join back then
+    run on that partitioning without another shuffle.
+    """
+    by_src = pinned(edges.select("src", "dst"), "src")
+    outdeg = by_src.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("outdeg"))
+    return cut(by_src.join(outdeg, "src"))
 
 
 def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float = 0.85,

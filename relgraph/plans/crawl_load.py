@@ -80,8 +80,10 @@ def build_edges_from_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average, maximum and minimum degrees of a freshly loaded crawl graph."""
+    from relgraph.operators.iterate import cut
     fl = fresh_load(spark, base_dir)
-    return deg.degree_stats(deg.degrees(fl.ids, fl.edges))
+    # The edges feed both ends of the degree count: materialise them once.
+    return deg.degree_stats(deg.degrees(fl.ids, cut(fl.edges)))
 
 
 def most_listed_videos(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
