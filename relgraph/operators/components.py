@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.operators.graph import undirected_pairs
-from relgraph.operators.iterate import cut, pinned, scalar
+from relgraph.operators.iterate import cut, cut_observed, pinned
 
 
 def _min_label_fixpoint(labels: DataFrame, links: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -27,8 +27,8 @@ def _min_label_fixpoint(labels: DataFrame, links: DataFrame, max_rounds: int | N
         new = (labels.join(offered, "video_id", "left")
                .select("video_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
                        (F.col("offer") < F.col("label")).alias("_moved")))
-        new = cut(new)
-        moved = scalar(new.agg(F.max(F.col("_moved").cast("int"))), 0)
+        new, seen = cut_observed(new, moved=F.max(F.col("_moved").cast("int")))
+        moved = seen["moved"] or 0
         labels = new.select("video_id", "label")
         if not moved:
             break
@@ -84,13 +84,14 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
         inner = pinned(inner, "dst")
         # Backward pass: a vertex is reached when one of its successors of the
         # same colour is reached; roots start reached.
-        reached = cut(colour.where(F.col("video_id") == F.col("label")).select("video_id"))
+        reached, seen = cut_observed(colour.where(F.col("video_id") == F.col("label")).select("video_id"),
+                                     n=F.count(F.lit(1)))
         frontier = reached
-        while frontier.take(1):
+        while seen["n"]:
             step = (inner.join(frontier.select(F.col("video_id").alias("dst")), "dst")
                     .select(F.col("src").alias("video_id")).distinct()
                     .join(reached, "video_id", "left_anti"))
-            step = cut(step)
+            step, seen = cut_observed(step, n=F.count(F.lit(1)))
             reached = cut(reached.unionByName(step))
             frontier = step
         placed = colour.join(reached, "video_id", "left_semi").select(

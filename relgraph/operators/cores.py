@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.operators.graph import undirected_pairs
-from relgraph.operators.iterate import cut, pinned, scalar
+from relgraph.operators.iterate import cut_observed, pinned
 
 
 def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -43,8 +43,8 @@ def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> D
         new = (est.join(h, "video_id", "left")
                .select("video_id", F.least("core", F.coalesce("h", F.lit(0))).cast("bigint").alias("core"),
                        F.col("core").alias("_old")))
-        new = cut(new)
-        changed = scalar(new.agg(F.max((F.col("core") != F.col("_old")).cast("int"))), 0)
+        new, seen = cut_observed(new, changed=F.max((F.col("core") != F.col("_old")).cast("int")))
+        changed = seen["changed"] or 0
         est = new.select("video_id", "core")
         if not changed:
             break

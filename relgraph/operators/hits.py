@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.operators.iterate import cut, pinned
+from relgraph.operators.iterate import cut, cut_observed, pinned
 
 
 def hits(ids: DataFrame, edges: DataFrame, rounds: int = 20) -> DataFrame:
@@ -30,10 +30,10 @@ def hits(ids: DataFrame, edges: DataFrame, rounds: int = 20) -> DataFrame:
                    .select("video_id", F.coalesce("a", F.lit(0.0)).alias("authority")))
         hub = (by_dst.join(auth.select(F.col("video_id").alias("dst"), "authority"), "dst")
                .groupBy(F.col("src").alias("video_id")).agg(F.sum("authority").alias("h")))
-        both = cut(auth.join(hub, "video_id", "left")
-                   .select("video_id", F.coalesce("h", F.lit(0.0)).alias("hub"), "authority"))
-        norms = both.agg(F.sum(F.col("hub") * F.col("hub")).alias("h"),
-                         F.sum(F.col("authority") * F.col("authority")).alias("a")).first()
+        both, norms = cut_observed(
+            auth.join(hub, "video_id", "left")
+            .select("video_id", F.coalesce("h", F.lit(0.0)).alias("hub"), "authority"),
+            h=F.sum(F.col("hub") * F.col("hub")), a=F.sum(F.col("authority") * F.col("authority")))
         nh = math.sqrt(norms["h"] or 0.0) or 1.0
         na = math.sqrt(norms["a"] or 0.0) or 1.0
         scores = both.select("video_id", (F.col("hub") / F.lit(nh)).alias("hub"),

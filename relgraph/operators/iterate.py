@@ -10,7 +10,7 @@ one round, not the whole job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from relgraph.session import checkpoint_root, shuffle_partitions
@@ -36,12 +36,20 @@ def cut(df: DataFrame) -> DataFrame:
     return out
 
 
+def cut_observed(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
+    """:func:`cut` that also returns aggregate ``metrics`` of the frame.
+
+    The metrics ride along the same job that materialises the round (a
+    named observation), so a convergence test costs no extra pass.
+    """
+    import uuid
+    obs = Observation(f"round-{uuid.uuid4().hex[:8]}")
+    out = cut(df.observe(obs, *[col.alias(name) for name, col in metrics.items()]))
+    return out, obs.get
+
+
 def scalar(df: DataFrame, default=None):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
     value = None if row is None else row[0]
     return default if value is None else value
-
-
-def max_abs_change(df: DataFrame, new: str, old: str) -> float:
-    return scalar(df.agg(F.max(F.abs(F.col(new) - F.col(old)))), 0.0)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.operators.iterate import cut, max_abs_change, pinned
+from relgraph.operators.iterate import cut, cut_observed, pinned
 
 
 def _links(edges: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float
                .select("video_id", "base",
                        (F.col("base") + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
                        F.col("score").alias("previous")))
-        new = cut(new)
-        change = max_abs_change(new, "score", "previous")
+        new, seen = cut_observed(new, change=F.max(F.abs(F.col("score") - F.col("previous"))))
+        change = seen["change"] if seen["change"] is not None else 0.0
         scores = new.select("video_id", "base", "score")
         if tolerance > 0 and change < tolerance:
             break
