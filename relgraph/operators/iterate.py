@@ -46,10 +46,3 @@ def cut_observed(df: DataFrame, **metrics) -> tuple[DataFrame, dict]:
     obs = Observation(f"round-{uuid.uuid4().hex[:8]}")
     out = cut(df.observe(obs, *[col.alias(name) for name, col in metrics.items()]))
     return out, obs.get
-
-
-def scalar(df: DataFrame, default=None):
-    """The single value of a one-row, one-column aggregate."""
-    row = df.first()
-    value = None if row is None else row[0]
-    return default if value is None else value

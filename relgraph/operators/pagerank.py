@@ -37,11 +37,14 @@ def _links(edges: DataFrame) -> DataFrame:
 
 
 def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float = 0.85,
-              max_rounds: int = 20, tolerance: float = 1e-7, start: DataFrame | None = None) -> DataFrame:
+              max_rounds: int = 20, tolerance: float = 1e-7, start: DataFrame | None = None,
+              history: list | None = None) -> DataFrame:
     """Iterate ``PR = base + d * sum(PR(u)/outdeg(u))`` to ``(video_id, score)``.
 
     ``base`` is ``(video_id, base)`` for every vertex: the teleport term.
-    ``start`` gives the initial scores (the base term by default).
+    ``start`` gives the initial scores (the base term by default).  When
+    ``history`` is a list, one ``(round, largest change, score sum)`` tuple
+    per round is appended to it.
     """
     links = _links(edges)
     scores = pinned((start if start is not None else base.select("video_id", F.col("base").alias("score")))
@@ -53,8 +56,11 @@ def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float
                .select("video_id", "base",
                        (F.col("base") + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
                        F.col("score").alias("previous")))
-        new, seen = cut_observed(new, change=F.max(F.abs(F.col("score") - F.col("previous"))))
+        new, seen = cut_observed(new, change=F.max(F.abs(F.col("score") - F.col("previous"))),
+                                 total=F.sum("score"))
         change = seen["change"] if seen["change"] is not None else 0.0
+        if history is not None:
+            history.append((len(history) + 1, float(change), float(seen["total"] or 0.0)))
         scores = new.select("video_id", "base", "score")
         if tolerance > 0 and change < tolerance:
             break

@@ -203,18 +203,33 @@ def parse_crawl_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse.parse_crawl_csv_lines(parse.distinct_lines(tables.crawl_csv_lines(spark, base_dir)))
 
 
-def _typed_vertices(winners: DataFrame) -> DataFrame:
-    return winners.select(*CRAWL_FIELDS)
-
-
-def load_graph_from_csv_rows(spark: SparkSession, base_dir: str):
-    """Typed CSV rows and their vertices (last row per id winning)."""
-    rows = parse.type_video_columns(parse_crawl_csv(spark, base_dir))
-    return rows, _typed_vertices(load.latest_per_id(rows))
-
-
 def load_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed rows of both the raw crawl and the converted CSV batch, deduplicated."""
     tsv = crawl_records(spark, base_dir)
     csv = parse_crawl_csv(spark, base_dir)
     return parse.type_video_columns(tsv.unionByName(csv))
+
+
+def crawl_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl file: rows delivered, distinct lines, redelivered copies,
+    distinct video ids and ids found on more than one line of the file.
+
+    Sizes the dedup work of a load and of the streaming jobs.  Copies are
+    counted with one aggregation per (file, line) and ids with one per
+    (file, id), both combined map-side.
+    """
+    from relgraph.functions.text import field_at, split_fields
+    raw = tables.crawl_lines(spark, base_dir)
+    per_line = (raw.groupBy("file_seq", "line_no")
+                .agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")))
+    ids = per_line.select("file_seq", field_at(split_fields("line"), 0).alias("video_id"))
+    per_id = (ids.where(F.col("video_id").isNotNull()).groupBy("file_seq", "video_id")
+              .agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("file_seq").agg(F.count(F.lit(1)).alias("videos"),
+                                       F.sum(F.when(F.col("n") > 1, 1).otherwise(0)).alias("repeated_ids")))
+    per_file = per_line.groupBy("file_seq").agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("lines"))
+    return (per_file.join(per_id, "file_seq", "left")
+            .select("file_seq", F.col("rows").cast("bigint"), F.col("lines").cast("bigint"),
+                    (F.col("rows") - F.col("lines")).cast("bigint").alias("redelivered"),
+                    F.coalesce("videos", F.lit(0)).cast("bigint").alias("videos"),
+                    F.coalesce("repeated_ids", F.lit(0)).cast("bigint").alias("repeated_ids")))

@@ -105,3 +105,18 @@ def personalized_pagerank(spark: SparkSession, base_dir: str, uploader: str = "t
     if seeds is None:
         seeds = g.vertices.where(F.col("uploader") == F.lit(uploader)).select("video_id")
     return pr.personalized_pagerank(g.ids, g.edges, seeds)
+
+
+def pagerank_convergence(spark: SparkSession, base_dir: str, damping: float = 0.85, max_rounds: int = 20,
+                         tolerance: float = 1e-7) -> DataFrame:
+    """Per round of the ranking job on the stored graph: the largest score
+    change and the score sum, to tune the round limit and the tolerance.
+
+    The figures are observed on the job that materialises each round, so
+    they cost no extra pass; the result has one row per round run.
+    """
+    g = stored_graph(spark, base_dir)
+    history: list = []
+    base = g.ids.select("video_id", F.lit(1.0 - damping).alias("base"))
+    pr.propagate(g.ids, g.edges, base, damping, max_rounds, tolerance, history=history)
+    return spark.createDataFrame(history, "round int, max_change double, score_sum double")

@@ -78,3 +78,12 @@ def test_results_do_not_depend_on_partitions(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(before) == sorted(after)
+
+
+def test_pagerank_convergence_matches_scores(spark, sf_small):
+    from relgraph.plans.ranking_job import graph_scores, pagerank_convergence
+    rounds = pagerank_convergence(spark, sf_small).orderBy("round").collect()
+    assert 1 <= len(rounds) <= 20 and [r["round"] for r in rounds] == list(range(1, len(rounds) + 1))
+    assert len(rounds) == 20 or rounds[-1].max_change < 1e-7
+    total = graph_scores(stored_graph(spark, sf_small)).agg(F.sum("score")).first()[0]
+    assert abs(rounds[-1].score_sum - total) < 1e-6 * total
