@@ -67,10 +67,3 @@ def validate_counts(input_rows: DataFrame, vertices: DataFrame) -> DataFrame:
         F.coalesce("csv_rows", F.lit(0)).cast("bigint").alias("csv_rows"),
         F.coalesce("node_count", F.lit(0)).cast("bigint").alias("node_count"),
     ).withColumn("is_valid", F.col("csv_rows") == F.col("node_count"))
-
-
-def count_file_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
-    """Data rows per listed file, 0 for files without any (left join from the list)."""
-    counts = rows.groupBy("file_seq").agg(F.count(F.lit(1)).alias("rows"))
-    return (files.join(counts, "file_seq", "left")
-            .select("file_seq", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))

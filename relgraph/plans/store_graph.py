@@ -16,6 +16,13 @@ def stored_graph(spark: SparkSession, base_dir: str) -> Graph:
     return project_graph(tables.video_nodes(spark, base_dir), tables.related_links(spark, base_dir))
 
 
+def graph_from_store(spark: SparkSession, store_root: str) -> Graph:
+    """The current versions of a store written by the load jobs, as a graph."""
+    from relgraph.sources import store
+    return project_graph(store.read_current(spark, store_root, store.VERTICES),
+                         store.read_current(spark, store_root, store.EDGES))
+
+
 def video_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-video out-, in- and total degree of the stored graph, zeros included."""
     g = stored_graph(spark, base_dir)
