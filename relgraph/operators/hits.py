@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.operators.iterate import cut, cut_observed, pinned
+from relgraph.operators.iterate import cut_observed, pinned
 
 
 def hits(ids: DataFrame, edges: DataFrame, rounds: int = 20) -> DataFrame:
@@ -26,8 +26,10 @@ def hits(ids: DataFrame, edges: DataFrame, rounds: int = 20) -> DataFrame:
     for _ in range(rounds):
         auth = (by_src.join(scores.select(F.col("video_id").alias("src"), "hub"), "src")
                 .groupBy(F.col("dst").alias("video_id")).agg(F.sum("hub").alias("a")))
-        auth = cut(scores.select("video_id").join(auth, "video_id", "left")
-                   .select("video_id", F.coalesce("a", F.lit(0.0)).alias("authority")))
+        # One checkpoint per round: the authority aggregate feeds both the hub
+        # sums and the round's output, and the plan shares its exchange.
+        auth = (scores.select("video_id").join(auth, "video_id", "left")
+                .select("video_id", F.coalesce("a", F.lit(0.0)).alias("authority")))
         hub = (by_dst.join(auth.select(F.col("video_id").alias("dst"), "authority"), "dst")
                .groupBy(F.col("src").alias("video_id")).agg(F.sum("authority").alias("h")))
         both, norms = cut_observed(
