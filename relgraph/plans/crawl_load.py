@@ -49,10 +49,17 @@ class FreshLoad:
         return self.vertices.select("video_id")
 
 
-def fresh_load(spark: SparkSession, base_dir: str) -> FreshLoad:
-    """Vertices and edges a full load of ``crawl_lines`` would store."""
+def fresh_load(spark: SparkSession, base_dir: str, materialized: bool = False) -> FreshLoad:
+    """Vertices and edges a full load of ``crawl_lines`` would store.
+
+    With ``materialized`` the winning rows are checkpointed once, so jobs
+    that read both the ids and the edges parse the crawl a single time.
+    """
     rows = typed_records(spark, base_dir, with_copies=True)
     winners = load.latest_per_id(rows, columns=[*VERTEX_PROPERTIES, "file_seq"])
+    if materialized:
+        from relgraph.operators.iterate import cut
+        winners = cut(winners)
     return FreshLoad(winners, edg.build_edges(winners))
 
 
@@ -81,7 +88,7 @@ def build_edges_from_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def crawl_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average, maximum and minimum degrees of a freshly loaded crawl graph."""
     from relgraph.operators.iterate import cut
-    fl = fresh_load(spark, base_dir)
+    fl = fresh_load(spark, base_dir, materialized=True)
     # The edges feed both ends of the degree count: materialise them once.
     return deg.degree_stats(deg.degrees(fl.ids, cut(fl.edges)))
 
@@ -89,7 +96,7 @@ def crawl_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def most_listed_videos(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` loaded videos with the most distinct listing videos."""
     from relgraph.operators.ranking import top_k
-    fl = fresh_load(spark, base_dir)
+    fl = fresh_load(spark, base_dir, materialized=True)
     referrers = fl.edges.groupBy(F.col("dst").alias("video_id")).agg(F.count(F.lit(1)).alias("referrers"))
     # Videos nobody lists still rank (with 0) when fewer than k are listed.
     counted = (fl.ids.join(referrers, "video_id", "left")
@@ -104,7 +111,7 @@ def unresolved_references(spark: SparkSession, base_dir: str) -> DataFrame:
     ``referrers`` counts distinct listing videos; ``case_variant`` tells
     whether a loaded id matches the token when letter case is ignored.
     """
-    fl = fresh_load(spark, base_dir)
+    fl = fresh_load(spark, base_dir, materialized=True)
     pairs = edg.listed_pairs(fl.vertices).distinct()
     dropped = pairs.join(fl.ids.select(F.col("video_id").alias("dst")), "dst", "left_anti")
     counted = dropped.groupBy(F.col("dst").alias("related_id")).agg(F.count(F.lit(1)).alias("referrers"))

@@ -146,7 +146,7 @@ def resume_edge_build(spark: SparkSession, base_dir: str, store_root: str | None
 
 def crawl_pagerank_top10(spark: SparkSession, base_dir: str) -> DataFrame:
     """End to end: load the crawl into a fresh graph and report its ten best videos."""
-    fl = crawl_load.fresh_load(spark, base_dir)
+    fl = crawl_load.fresh_load(spark, base_dir, materialized=True)
     scores = pr.pagerank(fl.ids, fl.edges)
     return top_k(scores, 10, pr.ranking_order()).select("position", "video_id", "score")
 
@@ -155,7 +155,7 @@ def crawl_depth_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hop distance of each loaded video from the depth-0 seeds, against the
     depth of the file its winning line came from."""
     from relgraph.operators.paths import hops_from
-    fl = crawl_load.fresh_load(spark, base_dir)
+    fl = crawl_load.fresh_load(spark, base_dir, materialized=True)
     files = tables.crawl_files(spark, base_dir).select("file_seq", "depth")
     rows = crawl_load.crawl_records(spark, base_dir, with_copies=True).select("file_seq", "video_id")
     seeds = (rows.where(F.col("video_id").isNotNull())
