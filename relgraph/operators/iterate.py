@@ -25,13 +25,23 @@ def pinned(df: DataFrame, *keys: str) -> DataFrame:
 def cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably, keeping its partitioning, and drop its lineage.
 
-    The frame is cached while the checkpoint is written, so the plan runs
-    once: the checkpoint write reads the cached blocks instead of computing
-    the round a second time.
+    The frame is computed once, with adaptive execution, into the cache; the
+    checkpoint is then written from the cached blocks.  The checkpoint is
+    planned with adaptive execution paused, because an adaptive plan reports
+    no partitioning and the checkpointed frame would lose the hash
+    partitioning that lets the next round join without a shuffle.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     cached = df.persist()
-    out = cached.checkpoint(eager=True)
+    cached.count()
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        out = cached.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
     cached.unpersist()
     return out
 
