@@ -240,3 +240,23 @@ def crawl_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
                     (F.col("rows") - F.col("lines")).cast("bigint").alias("redelivered"),
                     F.coalesce("videos", F.lit(0)).cast("bigint").alias("videos"),
                     F.coalesce("repeated_ids", F.lit(0)).cast("bigint").alias("repeated_ids")))
+
+
+def degree_by_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl depth of each loaded video's winning file: videos, average
+    and largest out- and in-degree of a fresh load.
+
+    Shows how the crawl frontier thins out: deeper files hold videos whose
+    lists point mostly at videos never crawled.
+    """
+    from relgraph.operators.iterate import cut
+    fl = fresh_load(spark, base_dir, materialized=True)
+    table = deg.degrees(fl.ids, cut(fl.edges))
+    files = tables.crawl_files(spark, base_dir).select("file_seq", "depth")
+    placed = table.join(fl.vertices.select("video_id", "file_seq"), "video_id").join(files, "file_seq", "left")
+    return placed.groupBy("depth").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.avg("outgoing_degree").alias("avg_outgoing_degree"),
+        F.max("outgoing_degree").alias("max_outgoing_degree"),
+        F.avg("incoming_degree").alias("avg_incoming_degree"),
+        F.max("incoming_degree").alias("max_incoming_degree"))

@@ -50,6 +50,7 @@ QUERIES = {
     "crawl_progress_report": crawl_load.crawl_progress_report,
     "parse_crawl_csv": crawl_load.parse_crawl_csv,
     "crawl_duplicate_report": crawl_load.crawl_duplicate_report,
+    "degree_by_depth": crawl_load.degree_by_depth,
     "personalized_pagerank": ranking_job.personalized_pagerank,
     "hits_scores": graph_algorithms.hits_scores,
     "label_propagation_communities": graph_algorithms.label_propagation_communities,
