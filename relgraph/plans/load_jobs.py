@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.operators import edges as edg
@@ -48,11 +48,20 @@ def load_rows(rows: DataFrame, store_root: str, input_rows: DataFrame | None = N
     if reject_dir is not None:
         rejected.write.mode("errorifexists").parquet(reject_dir)
         rejected = spark.read.parquet(reject_dir)
-    winners = load.latest_per_id(rows).select(*CRAWL_FIELDS)
+    # The input rows are counted on the job that writes the vertices (a named
+    # observation), so validation needs no further pass over the crawl.
+    observed = Observation(f"load-input-{_stamp()}")
+    counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
+    winners = load.latest_per_id(counted).select(*CRAWL_FIELDS)
     vertex_path = store.write_version(winners, store_root, store.VERTICES)
     vertices = spark.read.schema(VERTEX_SCHEMA).parquet(vertex_path)
     edge_path = store.write_version(edg.build_edges(vertices), store_root, store.EDGES)
-    validation = load.validate_counts(rows if input_rows is None else input_rows, vertices)
+    if input_rows is None:
+        n_rows, n_nodes = int(observed.get["rows"]), vertices.count()
+        validation = spark.createDataFrame([(n_rows, n_nodes, n_rows == n_nodes)],
+                                           "csv_rows bigint, node_count bigint, is_valid boolean")
+    else:
+        validation = load.validate_counts(input_rows, vertices)
     return LoadResult(vertices, spark.read.parquet(edge_path), validation, rejected, vertex_path, edge_path)
 
 

@@ -24,7 +24,8 @@ def test_reload_is_repeatable(spark, sf_small, tmp_path):
     assert store.list_versions(spark, root, store.VERTICES) == [1, 2, 3, 4]
     assert spark.read.parquet(store.version_path(root, store.VERTICES, 1)).count() == 0
     row = first.validation.first()
-    assert row.node_count == first.vertices.count()
+    lines = tables.crawl_lines(spark, sf_small).select("file_seq", "line_no").distinct().count()
+    assert (row.csv_rows, row.node_count, row.is_valid) == (lines, first.vertices.count(), lines == row.node_count)
     assert first.rejected.where(F.col("video_id").isNotNull()).count() == 0
     # Both ends of every edge are vertices.
     ids = first.vertices.select(F.col("video_id").alias("x"))
