@@ -7,11 +7,11 @@ neighbours have an estimate of k or more), never rising.  The estimates
 converge to the core numbers.
 
 A round never collects a vertex's neighbour list: neighbour estimates are
-counted per (vertex, value) (values above the vertex's own estimate are
-capped to it), a running count from the largest value down gives, for each
-value x, how many neighbours reach x, and the h-index is the largest
-``min(x, count)``.  A vertex has at most as many distinct values as its
-estimate, so the running count works on bounded groups.
+counted per (vertex, value), a running count from the largest value down
+gives, for each value x, how many neighbours reach x, and the h-index is
+the largest ``min(x, count)``, capped by the vertex's own estimate.  Only
+vertices with a large estimate have many neighbours with large estimates,
+so the number of distinct values per vertex stays small (about sqrt(2m)).
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> D
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
+        # Neighbour values are counted per (vertex, value) straight from the
+        # edge join, combined map-side; the vertex's own estimate caps the
+        # h-index afterwards (min(own, h) equals the h-index of capped values).
         offers = (links.join(est.select(F.col("video_id").alias("src"), F.col("core").alias("x")), "src")
-                  .join(est.select(F.col("video_id").alias("dst"), F.col("core").alias("own")), "dst")
-                  .select("dst", F.least("x", "own").alias("x"))
                   .groupBy("dst", "x").agg(F.count(F.lit(1)).alias("n")))
         running = F.sum("n").over(Window.partitionBy("dst").orderBy(F.col("x").desc()))
         h = (offers.withColumn("reach", running)
