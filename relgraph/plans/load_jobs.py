@@ -34,7 +34,7 @@ class LoadResult:
 
 
 def load_rows(rows: DataFrame, store_root: str, input_rows: DataFrame | None = None,
-              reject_dir: str | None = None) -> LoadResult:
+              reject_dir: str | None = None, order: tuple[str, ...] = ("file_seq", "line_no")) -> LoadResult:
     """Full reload of the store from typed crawl rows keyed by (file_seq, line_no).
 
     Reset (empty versions), upsert (last row per id wins, which equals
@@ -44,7 +44,7 @@ def load_rows(rows: DataFrame, store_root: str, input_rows: DataFrame | None = N
     """
     spark = rows.sparkSession
     store.reset(spark, store_root)
-    rejected = load.rows_without_id(rows).select("file_seq", "line_no", *CRAWL_FIELDS)
+    rejected = load.rows_without_id(rows).select(*order, *CRAWL_FIELDS)
     if reject_dir is not None:
         rejected.write.mode("errorifexists").parquet(reject_dir)
         rejected = spark.read.parquet(reject_dir)
@@ -52,7 +52,7 @@ def load_rows(rows: DataFrame, store_root: str, input_rows: DataFrame | None = N
     # observation), so validation needs no further pass over the crawl.
     observed = Observation(f"load-input-{_stamp()}")
     counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-    winners = load.latest_per_id(counted).select(*CRAWL_FIELDS)
+    winners = load.latest_per_id(counted, order=order).select(*CRAWL_FIELDS)
     vertex_path = store.write_version(winners, store_root, store.VERTICES)
     vertices = spark.read.schema(VERTEX_SCHEMA).parquet(vertex_path)
     edge_path = store.write_version(edg.build_edges(vertices), store_root, store.EDGES)
@@ -76,6 +76,25 @@ def _stamp() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def load_graph_from_files(spark: SparkSession, files: list[tuple[int, str]], store_root: str,
+                          csv: bool = False) -> LoadResult:
+    """Reload the store straight from crawl files, in the order given.
+
+    ``files`` pairs each file number with the path of a raw crawl text file
+    (or, with ``csv``, a converted CSV file or folder).  Line order inside a
+    file is taken from the scan, so the last line per id wins as it does for
+    the line tables.
+    """
+    if csv:
+        rows = parse.type_video_columns(crawl_io.scan_crawl_csv(spark, files))
+        order = ("file_seq", "part_path", "block_start", "row_id")
+    else:
+        scanned = crawl_io.scan_crawl_text(spark, files)
+        rows = parse.type_video_columns(parse.parse_crawl_records(scanned, keep=list(crawl_io.SCAN_ORDER)))
+        order = crawl_io.SCAN_ORDER
+    return load_rows(rows, store_root, reject_dir=f"{store_root.rstrip('/')}/rejected-{_stamp()}", order=order)
+
+
 def load_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """The vertex table of a full reload from the raw crawl."""
     return load_graph_job(spark, base_dir, new_work_dir(spark, "store")).vertices

@@ -50,3 +50,18 @@ def test_converted_csv_loads_by_header(spark, tmp_path):
     from_csv = load.latest_per_id(rows, order=("file_seq", "part_path", "block_start", "row_id"))
     from_table = crawl_load.fresh_load(spark, base).vertices.drop("file_seq")
     assert from_csv.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_csv).count() == 0
+
+
+def test_load_from_text_files(spark, tmp_path):
+    base = write_tables(spark, str(tmp_path / "tables"), F1_FILES)
+    paths = []
+    for seq, lines in F1_FILES.items():
+        path = os.path.join(str(tmp_path), f"{seq}.txt")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        paths.append((seq, path))
+    result = load_jobs.load_graph_from_files(spark, paths, str(tmp_path / "store"))
+    from_table = load_jobs.load_graph_job(spark, base, str(tmp_path / "store2"))
+    assert result.vertices.exceptAll(from_table.vertices).count() == 0
+    assert result.edges.exceptAll(from_table.edges).count() == 0 and result.edges.count() == 7
+    assert result.validation.first().csv_rows == 7
