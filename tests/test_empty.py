@@ -41,3 +41,27 @@ def test_runs_without_rows(spark, empty, lonely, query):
             ("a", 0.15, 1), ("b", 0.15, 2), ("c", 0.15, 3)]
     if query is degree_job.degree_distribution:
         assert rows[0].max_total_degree == 0 and rows[0].avg_outgoing_degree == 0.0
+
+
+CRAWL_QUERIES = [
+    "convert_rows", "typed_crawl_rows", "build_edges", "build_edges_from_rows", "crawl_degree_distribution",
+    "most_listed_videos", "unresolved_references", "repeated_crawl_ids", "quarantine_bad_lines",
+    "crawl_field_quality", "related_list_length_stats", "load_validation", "file_row_counts",
+    "crawl_progress_report", "parse_crawl_csv", "crawl_duplicate_report", "degree_by_depth",
+]
+JOB_QUERIES = ["load_graph", "load_graph_from_csv", "load_all_crawl_batches", "incremental_crawl_upsert",
+               "snapshot_changes", "crawl_edge_diff", "resume_edge_build", "crawl_pagerank_top10",
+               "crawl_depth_recompute", "convert_crawl"]
+
+
+@pytest.fixture(scope="module")
+def no_lines(spark, tmp_path_factory):
+    from tests.fixtures import write_tables
+    return write_tables(spark, str(tmp_path_factory.mktemp("nolines")), {0: [], 1: []})
+
+
+@pytest.mark.parametrize("name", CRAWL_QUERIES + JOB_QUERIES)
+def test_crawl_queries_without_lines(spark, no_lines, name):
+    from relgraph.plans import crawl_load, load_jobs
+    module = crawl_load if name in CRAWL_QUERIES else load_jobs
+    getattr(module, name)(spark, no_lines).collect()
