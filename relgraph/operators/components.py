@@ -69,11 +69,21 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
     links inside the colour, form the root's component, and the root is its
     smallest id.  Those vertices are removed, links between colours are
     dropped, and the rest is coloured again until every vertex is placed.
+
+    Before each colouring, vertices without a remaining in-link or out-link
+    are trimmed as components of their own (McLendon et al. 2005): a crawl
+    has many videos whose lists only name videos never crawled, and
+    trimming places them without a colouring pass.
     """
     remaining = pinned(ids.select("video_id"), "video_id")
     links = pinned(edges.where(F.col("src") != F.col("dst")).select("src", "dst"), "src")
     done = None
-    while remaining.take(1):
+    while True:
+        remaining, links, trimmed = _trim(remaining, links)
+        if trimmed is not None:
+            done = trimmed if done is None else cut(done.unionByName(trimmed))
+        if not remaining.take(1):
+            break
         labels = pinned(remaining.select("video_id", F.col("video_id").alias("label")), "video_id")
         colour = _min_label_fixpoint(labels, links)
         colour = cut(colour)
@@ -107,6 +117,28 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
     return with_component_size(done)
 
 
+def _trim(remaining: DataFrame, links: DataFrame):
+    """Repeatedly place vertices with no remaining in-link or no out-link.
+
+    Returns the remaining vertices, the links among them and the placed
+    ``(video_id, component)`` rows (or None when nothing was trimmed).
+    """
+    placed = None
+    while True:
+        has_out = links.select(F.col("src").alias("video_id")).distinct()
+        has_in = links.select(F.col("dst").alias("video_id")).distinct()
+        keep = remaining.join(has_out, "video_id", "left_semi").join(has_in, "video_id", "left_semi")
+        gone, seen = cut_observed(remaining.join(keep, "video_id", "left_anti")
+                                  .select("video_id", F.col("video_id").alias("component")),
+                                  n=F.count(F.lit(1)))
+        if not seen["n"]:
+            return remaining, links, placed
+        placed = gone if placed is None else cut(placed.unionByName(gone))
+        remaining = pinned(keep, "video_id")
+        links = pinned(links.join(gone.select(F.col("video_id").alias("src")), "src", "left_anti")
+                       .join(gone.select(F.col("video_id").alias("dst")), "dst", "left_anti"), "src")
+
+
 def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
     """``(video_id, community)`` after synchronous label propagation.
 
