@@ -88,3 +88,17 @@ def test_pagerank_convergence_matches_scores(spark, sf_small):
     assert len(rounds) == 20 or rounds[-1].max_change < 1e-7
     total = graph_scores(stored_graph(spark, sf_small)).agg(F.sum("score")).first()[0]
     assert abs(rounds[-1].score_sum - total) < 1e-6 * total
+
+
+def test_report_file_is_in_position_order(spark, sf_small, tmp_path):
+    import glob
+    import os
+    out = str(tmp_path / "report")
+    lines = ranking_job.pagerank_report_lines(spark, sf_small, out_dir=out)
+    expected = [r.line for r in lines.orderBy("position").collect()]
+    written = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            written += fh.read().splitlines()
+    assert written == expected
+    assert expected[0].startswith("1. Video: ") and ", PageRank Score: " in expected[0]
