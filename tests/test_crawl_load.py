@@ -154,3 +154,20 @@ def test_csv_round_trip(spark, f1, tmp_path):
     text_lines = spark.read.text(out + "/file_seq=1").collect()
     assert any('"o""neil"' in r.value for r in text_lines)
     assert any('"News, Politics"' in r.value for r in text_lines)
+
+
+def test_csv_parts_keep_line_order(spark, tmp_path):
+    import glob
+    import os
+    files = {0: [f"V{i:04d}\tu\t{i}" for i in range(400)]}
+    base = write_tables(spark, str(tmp_path / "t"), files)
+    out = str(tmp_path / "csv")
+    load_jobs.convert_crawl_job(spark, base, out)
+    parts = sorted(glob.glob(os.path.join(out, "file_seq=0", "part-*")))
+    ids = []
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            rows = fh.read().splitlines()
+        assert rows[0].startswith("video ID,uploader,")
+        ids += [r.split(",")[0] for r in rows[1:]]
+    assert ids == [f"V{i:04d}" for i in range(400)]
