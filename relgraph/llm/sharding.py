@@ -114,3 +114,14 @@ def shard_documents(spark: SparkSession, base_dir: str, shards: int = 24) -> Dat
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"),
                          "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def sharded(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``, cut as by :func:`shard_documents`.
+
+    Each output partition holds a run of the curve in order, so files written
+    from it can be skipped by any of the dimensions.  Columns named ``curve``,
+    ``shard`` or ``slot`` are replaced; rows may repeat a ``doc_id``.
+    """
+    sized = docs.withColumn("_size", utf8_size(F.col("text")))
+    return assign_shards(curve_positions(sized, ["source", "lang", "_size"]), shards).drop("_size", "curve")
