@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from relgraph.session import new_work_dir, shuffle_partitions
+from relgraph.operators.iterate import written as stored
+from relgraph.session import shuffle_partitions
 
 #: ASCII white space, which separates words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -22,18 +23,6 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` into the shared checkpoint folder and read it back.
-
-    Later steps start from the files, so a lost executor costs only its own
-    tasks, and joins on the result can split hot keys, which they cannot do
-    on the output of an aggregation.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
