@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relgraph.operators.contraction import contract
 from relgraph.operators.graph import undirected_pairs
 from relgraph.operators.iterate import cut, cut_observed, pinned
 
@@ -37,15 +38,10 @@ def _min_label_fixpoint(labels: DataFrame, links: DataFrame, max_rounds: int | N
 
 def weakly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``(video_id, component, component_size)``: the component is named by its
-    smallest id; isolated vertices are components of one.
-
-    The smallest id spreads over undirected links until a fixpoint, one hop
-    per round, so the number of rounds is the largest component diameter.
-    """
-    links = pinned(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")), "src")
-    labels = pinned(ids.select("video_id", F.col("video_id").alias("label")), "video_id")
-    labels = _min_label_fixpoint(labels, links)
-    return with_component_size(labels.withColumnRenamed("label", "component"))
+    smallest id; isolated vertices are components of one."""
+    found = contract(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    labels = ids.select("video_id").join(found.withColumnRenamed("id", "video_id"), "video_id", "left")
+    return with_component_size(labels.withColumn("component", F.coalesce("component", "video_id")))
 
 
 def with_component_size(labelled: DataFrame) -> DataFrame:

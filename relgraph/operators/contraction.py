@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.session import new_work_dir
-
-
-def _written(df: DataFrame) -> DataFrame:
-    """``df`` as written to the shared folder, free of its lineage and partitioning."""
-    path = new_work_dir(df.sparkSession, "contraction")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from relgraph.operators.iterate import written
 
 
 def contract(links: DataFrame) -> DataFrame:
@@ -27,22 +20,22 @@ def contract(links: DataFrame) -> DataFrame:
     A component is named by its smallest id.  Links from a vertex to itself
     make a component of one; repeated links and both directions are fine.
     """
-    links = _written(links.select("a", "b").distinct())
+    links = written(links.select("a", "b").distinct(), "links")
     joined = []
     while not joined or links.take(1):
         priority = lambda c: F.struct(F.xxhash64(F.lit(len(joined)), c).alias("p"), F.col(c).alias("id"))
         sides = links.select(F.explode(F.array(
             F.struct(F.col("a").alias("id"), priority("b").alias("best")), F.struct(F.col("b").alias("id"), priority("a").alias("best")),
             F.struct(F.col("a").alias("id"), priority("a").alias("best")), F.struct(F.col("b").alias("id"), priority("b").alias("best")))).alias("s"))
-        joined.append(_written(sides.groupBy("s.id").agg(F.min("s.best").alias("best"))
-                               .select("id", F.col("best.id").alias("root"))))
+        joined.append(written(sides.groupBy("s.id").agg(F.min("s.best").alias("best"))
+                               .select("id", F.col("best.id").alias("root")), "moves"))
         move = joined[-1]
-        links = _written(links.join(move.select(F.col("id").alias("a"), F.col("root").alias("ra")), "a")
+        links = written(links.join(move.select(F.col("id").alias("a"), F.col("root").alias("ra")), "a")
                          .join(move.select(F.col("id").alias("b"), F.col("root").alias("rb")), "b")
-                         .where("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct())
+                         .where("ra != rb").select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct(), "links")
     found = joined.pop()
     while joined:
         later = found.select(F.col("id").alias("root"), F.col("root").alias("_last"))
-        found = _written(joined.pop().join(later, "root", "left").select("id", F.coalesce("_last", "root").alias("root")))
-    names = _written(found.groupBy("root").agg(F.min("id").alias("component")))
+        found = written(joined.pop().join(later, "root", "left").select("id", F.coalesce("_last", "root").alias("root")), "roots")
+    names = written(found.groupBy("root").agg(F.min("id").alias("component")), "names")
     return found.join(names, "root").select("id", "component")

@@ -31,9 +31,13 @@ class Graph:
 
 
 def restrict_edges(edges: DataFrame, ids: DataFrame, unique: bool = False) -> DataFrame:
-    """Edges whose both ends are vertices; distinct unless already ``unique``."""
-    kept = resolve_targets(resolve_targets(edges.select("src", "dst"), ids, "src"), ids, "dst")
-    return kept if unique else kept.distinct()
+    """Edges whose both ends are vertices; distinct unless already ``unique``.
+
+    Repeats go before the joins, so that nothing after a join needs its rows
+    kept together and Spark can split a hot end.
+    """
+    pairs = edges.select("src", "dst")
+    return resolve_targets(resolve_targets(pairs if unique else pairs.distinct(), ids, "src"), ids, "dst")
 
 
 def project_graph(vertices: DataFrame, edges: DataFrame, edges_unique: bool = False) -> Graph:

@@ -13,7 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from relgraph.session import checkpoint_root, shuffle_partitions
+from relgraph.session import checkpoint_root, new_work_dir, shuffle_partitions
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` into the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so a lost executor costs only its own
+    tasks, and joins on the result can split hot keys, which they cannot do
+    on the output of an aggregation.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def pinned(df: DataFrame, *keys: str) -> DataFrame:

@@ -70,7 +70,7 @@ def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float
 def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, max_rounds: int = 20,
              tolerance: float = 1e-7) -> DataFrame:
     """``(video_id, score)`` for every vertex; see the module notes."""
-    base = ids.select("video_id", F.lit(1.0 - damping).alias("base"))
+    base = ids.select("video_id", F.lit(round(1.0 - damping, 12)).alias("base"))
     return propagate(ids, edges, base, damping, max_rounds, tolerance)
 
 

@@ -51,7 +51,7 @@ def type_video_columns(rows: DataFrame) -> DataFrame:
 
 def csv_line_body(line) -> F.Column:
     """A CSV line less one final carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def parse_crawl_csv_lines(csv_lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -130,3 +130,37 @@ def category_neighbor_vote(videos: DataFrame, pairs: DataFrame) -> DataFrame:
     return (missing.join(best.withColumnRenamed("a", "video_id"), "video_id", "left")
             .select("video_id", F.col("w.category_key").alias("suggested"),
                     F.coalesce(-F.col("w.neg"), F.lit(0)).cast("bigint").alias("votes")))
+
+
+def uploader_link_matrix(videos: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(src_uploader, dst_uploader, edges)``; ends without an uploader are left out.
+
+    Edges are counted per source uploader and target video before the second
+    join, so a video that many list meets it as one row per uploader.
+    """
+    known = videos.where(F.col("uploader").isNotNull()).select("video_id", "uploader")
+    by_source = (edges.join(known.select(F.col("video_id").alias("src"), F.col("uploader").alias("src_uploader")), "src")
+                 .groupBy("src_uploader", "dst").agg(F.count(F.lit(1)).alias("n")))
+    return (by_source.join(known.select(F.col("video_id").alias("dst"), F.col("uploader").alias("dst_uploader")), "dst")
+            .groupBy("src_uploader", "dst_uploader").agg(F.sum("n").alias("edges")))
+
+
+def _power_of_ten(value: str) -> F.Column:
+    """The largest of 0, 1, 10, 100, ... not above ``value``; null if negative."""
+    digits = F.length(F.col(value).cast("string"))
+    return F.when(F.col(value) == 0, F.lit(0)).when(F.col(value) > 0, F.rpad(F.lit("1"), digits, "0").cast("bigint"))
+
+
+def frequency_tables(videos: DataFrame) -> DataFrame:
+    """Counts for each subset of category key, length band and views band.
+
+    Videos are counted once per full combination; only those counts are
+    expanded to the eight subsets.
+    """
+    bands = {"category": "category_key", "length": "length_band", "views": "views_band"}
+    cells = with_category_key(videos).select(
+        "category_key", _power_of_ten("length").alias("length_band"), _power_of_ten("views").alias("views_band"))
+    counts = cells.groupBy(*bands.values()).agg(F.count(F.lit(1)).alias("n"))
+    return counts.cube(*bands.values()).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{name}") for name, c in bands.items()], F.sum("n").alias("videos")).select(
+        *[f"by_{name}" for name in bands], *bands.values(), "videos")

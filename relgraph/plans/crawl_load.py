@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from relgraph.operators import degrees as deg
 from relgraph.operators import edges as edg
 from relgraph.operators import load, parse
+from relgraph.operators.iterate import written
 from relgraph.schema import CRAWL_FIELDS, VERTEX_PROPERTIES
+from relgraph.session import new_work_dir
 from relgraph.sources import tables
 
 
@@ -49,17 +51,15 @@ class FreshLoad:
         return self.vertices.select("video_id")
 
 
-def fresh_load(spark: SparkSession, base_dir: str, materialized: bool = False) -> FreshLoad:
+def fresh_load(spark: SparkSession, base_dir: str) -> FreshLoad:
     """Vertices and edges a full load of ``crawl_lines`` would store.
 
-    With ``materialized`` the winning rows are checkpointed once, so jobs
-    that read both the ids and the edges parse the crawl a single time.
+    The winning rows are written once and read back: the crawl is parsed a
+    single time, and the join that resolves listed ids can split a hot one.
     """
     rows = typed_records(spark, base_dir, with_copies=True)
     winners = load.latest_per_id(rows, columns=[*VERTEX_PROPERTIES, "file_seq"])
-    if materialized:
-        from relgraph.operators.iterate import cut
-        winners = cut(winners)
+    winners = written(winners, "winners")
     return FreshLoad(winners, edg.build_edges(winners))
 
 
@@ -81,14 +81,14 @@ def build_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_edges_from_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Edges from every line's list, not only the winning one, both ends loaded."""
     rows = crawl_records(spark, base_dir, with_copies=True)
-    ids = rows.where(F.col("video_id").isNotNull()).select("video_id").distinct()
+    ids = written(rows.where(F.col("video_id").isNotNull()).select("video_id").distinct(), "crawled-ids")
     return edg.build_edges_from_rows(rows, ids)
 
 
 def crawl_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average, maximum and minimum degrees of a freshly loaded crawl graph."""
     from relgraph.operators.iterate import cut
-    fl = fresh_load(spark, base_dir, materialized=True)
+    fl = fresh_load(spark, base_dir)
     # The edges feed both ends of the degree count: materialise them once.
     return deg.degree_stats(deg.degrees(fl.ids, cut(fl.edges)))
 
@@ -96,7 +96,7 @@ def crawl_degree_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 def most_listed_videos(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` loaded videos with the most distinct listing videos."""
     from relgraph.operators.ranking import top_k
-    fl = fresh_load(spark, base_dir, materialized=True)
+    fl = fresh_load(spark, base_dir)
     referrers = fl.edges.groupBy(F.col("dst").alias("video_id")).agg(F.count(F.lit(1)).alias("referrers"))
     # Videos nobody lists still rank (with 0) when fewer than k are listed.
     counted = (fl.ids.join(referrers, "video_id", "left")
@@ -111,7 +111,7 @@ def unresolved_references(spark: SparkSession, base_dir: str) -> DataFrame:
     ``referrers`` counts distinct listing videos; ``case_variant`` tells
     whether a loaded id matches the token when letter case is ignored.
     """
-    fl = fresh_load(spark, base_dir, materialized=True)
+    fl = fresh_load(spark, base_dir)
     pairs = edg.listed_pairs(fl.vertices).distinct()
     dropped = pairs.join(fl.ids.select(F.col("video_id").alias("dst")), "dst", "left_anti")
     counted = dropped.groupBy(F.col("dst").alias("related_id")).agg(F.count(F.lit(1)).alias("referrers"))
@@ -129,10 +129,13 @@ def repeated_crawl_ids(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("lines") >= 2))
 
 
-def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct crawl lines a load cannot take as they are, with the reason."""
+def quarantine_bad_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct crawl lines a load cannot take as they are, with the reason,
+    written to a folder of their own and read back from it."""
     lines = parse.distinct_lines(tables.crawl_lines(spark, base_dir).select("file_seq", "line_no", "line"))
-    return parse.quarantine_reasons(lines)
+    out_dir = out_dir or new_work_dir(spark, "quarantine")
+    parse.quarantine_reasons(lines).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def crawl_field_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,7 +253,7 @@ def degree_by_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     lists point mostly at videos never crawled.
     """
     from relgraph.operators.iterate import cut
-    fl = fresh_load(spark, base_dir, materialized=True)
+    fl = fresh_load(spark, base_dir)
     table = deg.degrees(fl.ids, cut(fl.edges))
     files = tables.crawl_files(spark, base_dir).select("file_seq", "depth")
     placed = table.join(fl.vertices.select("video_id", "file_seq"), "video_id").join(files, "file_seq", "left")

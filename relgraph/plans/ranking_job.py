@@ -80,13 +80,17 @@ def pagerank_write_back(spark: SparkSession, base_dir: str, store_root: str | No
     """Every stored vertex row with page_rank replaced by its new score.
 
     Written as a new version of the vertex table; the count of scores written
-    equals the vertex count.
+    is compared with the vertex count, and a difference fails the job.
     """
     g = stored_graph(spark, base_dir)
     scores = graph_scores(g)
     root = store_root or new_work_dir(spark, "store")
     path = store.write_version(pr.write_back(tables.video_nodes(spark, base_dir), scores), root, store.VERTICES)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    counts = written.agg(F.count("page_rank").alias("scores"), F.count(F.lit(1)).alias("vertices")).first()
+    if counts["scores"] != counts["vertices"]:
+        raise RuntimeError(f"{counts['scores']} scores were written for {counts['vertices']} vertices")
+    return written
 
 
 def pagerank_top3_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,6 +121,6 @@ def pagerank_convergence(spark: SparkSession, base_dir: str, damping: float = 0.
     """
     g = stored_graph(spark, base_dir)
     history: list = []
-    base = g.ids.select("video_id", F.lit(1.0 - damping).alias("base"))
+    base = g.ids.select("video_id", F.lit(round(1.0 - damping, 12)).alias("base"))
     pr.propagate(g.ids, g.edges, base, damping, max_rounds, tolerance, history=history)
     return spark.createDataFrame(history, "round int, max_change double, score_sum double")

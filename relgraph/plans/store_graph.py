@@ -102,6 +102,19 @@ def category_link_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return matrix(g.vertices, g.edges)
 
 
+def uploader_link_matrix_top(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links from each uploader's videos to each uploader's, to find channels that list each other."""
+    from relgraph.operators.profiles import uploader_link_matrix
+    g = stored_graph(spark, base_dir)
+    return uploader_link_matrix(g.vertices, g.edges)
+
+
+def video_frequency_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored videos counted by category, length and views, alone and combined."""
+    from relgraph.operators.profiles import frequency_tables
+    return frequency_tables(tables.video_nodes(spark, base_dir))
+
+
 def uploader_self_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per uploader, links between two different videos of that uploader."""
     from relgraph.operators.profiles import uploader_self_links as self_links

@@ -21,6 +21,7 @@ def build_session(master: str | None = None, app_name: str = "relgraph",
     builder = (builder
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

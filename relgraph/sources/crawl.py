@@ -4,10 +4,10 @@
 * Converted crawl CSV: a header, ten columns, the related ids comma-joined.
 
 Spark keeps no line numbers for text or CSV.  Line order is restored from
-the scan itself: the file, the start of the split inside it and the
-monotonically increasing row id.  Within one split the row ids grow with the
+the scan itself: the file, for a folder the name of its part, the start of
+the split inside it and the monotonically increasing row id.  Within one split the row ids grow with the
 line, and splits of one file are ordered by their start offset, so the
-triple orders lines across splits however the splits are packed into tasks.
+key orders lines across splits however the splits are packed into tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from relgraph.schema import CRAWL_FIELDS, CSV_HEADER
 
-# Order of the lines read by the scans below: file, split start, row id.
-SCAN_ORDER = ("file_seq", "block_start", "row_id")
+# Order of the lines read by the scans below: file, part of a folder by name, split start, row id.
+SCAN_ORDER = ("file_seq", "part_path", "block_start", "row_id")
 
 
 def _tag_files(frames: list[DataFrame]) -> DataFrame:
@@ -31,7 +31,7 @@ def _tag_files(frames: list[DataFrame]) -> DataFrame:
 
 
 def scan_crawl_text(spark: SparkSession, files: Sequence[tuple[int, str]]) -> DataFrame:
-    """Read raw crawl files into ``(file_seq, block_start, row_id, line)``.
+    """Read raw crawl files into ``(file_seq, part_path, block_start, row_id, line)``.
 
     ``files`` pairs each file number with its path; the numbers give the load
     order, duplicates across files included.
@@ -42,6 +42,7 @@ def scan_crawl_text(spark: SparkSession, files: Sequence[tuple[int, str]]) -> Da
             spark.read.text(path)
             .select(
                 F.lit(seq).cast("int").alias("file_seq"),
+                F.col("_metadata.file_path").alias("part_path"),
                 F.col("_metadata.file_block_start").alias("block_start"),
                 F.monotonically_increasing_id().alias("row_id"),
                 F.col("value").alias("line"),

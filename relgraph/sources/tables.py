@@ -18,19 +18,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core before CPU-heavy parsing.
-
-    Parquet splits only at row-group boundaries, so a small file scans as a
-    single task.  Large inputs already scan as many partitions and are left
-    as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def crawl_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per crawl output file: number, depth, name, crawl, format, times."""
     return read_table(spark, base_dir, "crawl_files").select(
@@ -39,13 +26,12 @@ def crawl_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawl_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw tab-separated crawl lines with their file, position and fetch time."""
-    return spread(read_table(spark, base_dir, "crawl_lines").select(
-        "file_seq", "line_no", "fetched_at", "line"))
+    return read_table(spark, base_dir, "crawl_lines").select("file_seq", "line_no", "fetched_at", "line")
 
 
 def crawl_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines of converted crawl CSV files, header lines included."""
-    return spread(read_table(spark, base_dir, "crawl_csv_lines").select("file_seq", "line_no", "line"))
+    return read_table(spark, base_dir, "crawl_csv_lines").select("file_seq", "line_no", "line")
 
 
 def video_nodes(spark: SparkSession, base_dir: str) -> DataFrame:

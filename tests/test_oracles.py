@@ -26,6 +26,8 @@ QUERIES = {
     "uploader_summary": store_graph.uploader_summary,
     "top_videos_per_category": store_graph.top_videos_per_category,
     "category_link_matrix": store_graph.category_link_matrix,
+    "uploader_link_matrix_top": store_graph.uploader_link_matrix_top,
+    "video_frequency_tables": store_graph.video_frequency_tables,
     "uploader_self_links": store_graph.uploader_self_links,
     "category_neighbor_vote": store_graph.category_neighbor_vote,
     "stale_and_missing_edges": store_graph.stale_and_missing_edges,

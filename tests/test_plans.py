@@ -34,3 +34,41 @@ def test_top_per_group_limits_before_shuffle(spark, sf_small):
 def test_pagerank_top10_is_take_ordered(spark, sf_small):
     p = plan(ranking_job.pagerank_top10(spark, sf_small))
     assert "TakeOrderedAndProject" in p
+
+
+def test_hot_target_join_is_split(spark, tmp_path):
+    """One video in every list: the join on listed ids splits its rows."""
+    from relgraph.operators.edges import resolve_targets
+    from relgraph.operators.iterate import written
+    from pyspark.sql import functions as F
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    try:
+        n = spark.range(0, 40_000, numPartitions=8).select(F.col("id").cast("string").alias("src"))
+        pairs = n.withColumn("dst", F.when(F.col("src").cast("long") % 3 > 0, "0").otherwise(F.col("src")))
+        ids = written(n.select(F.col("src").alias("video_id")).distinct(), "ids")
+        kept = resolve_targets(pairs, ids, "dst")
+        kept.write.format("noop").mode("overwrite").save()
+        kept.collect()
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_text_parts_are_ordered_by_name(spark, tmp_path):
+    """In a folder of part files the line of the last part is the latest."""
+    from relgraph.operators import load, parse
+    from relgraph.sources import crawl as crawl_io
+    folder = tmp_path / "crawl"
+    folder.mkdir()
+    for part, (uploader, filler) in enumerate([("first", 1), ("second", 400), ("third", 3)]):
+        lines = [f"filler{part}x{i}\tu" for i in range(filler)] + [f"video\t{uploader}"]
+        (folder / f"part-{part}").write_text("\n".join(lines))
+    rows = parse.type_video_columns(parse.parse_crawl_records(
+        crawl_io.scan_crawl_text(spark, [(0, str(folder))]), keep=list(crawl_io.SCAN_ORDER)))
+    winner = load.latest_per_id(rows, order=crawl_io.SCAN_ORDER).where("video_id = 'video'").first()
+    assert winner["uploader"] == "third"
