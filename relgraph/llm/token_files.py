@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,13 +149,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``end_id`` follows each document, also one whose text is null or empty.
     A file takes whole documents until it holds ``tokens_per_file`` ids.
     """
-    def files(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, run = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end, doc_ids, ids, held = np.array([end_id], np.uint32), [], [], 0
-        for frame in frames:
-            for at in range(0, len(frame), 200):
-                rows = frame.iloc[at:at + 200]
-                for doc_id, found in zip(rows["doc_id"], encoder.encode(rows["text"].fillna("").tolist())):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):  # only these texts become Python strings
+                rows = batch.slice(at, 200)
+                texts = [text or "" for text in rows.column("text").to_pylist()]
+                for doc_id, found in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts)):
                     doc_ids.append(doc_id)
                     ids.append(np.concatenate([found, end]))
                     held += len(ids[-1])
@@ -164,12 +166,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         if doc_ids:
             yield packed(part, run, doc_ids, ids)
 
-    def packed(part, run, doc_ids, ids) -> pd.DataFrame:
-        return pd.DataFrame({"file": [pack_file(part, run, np.array(doc_ids), np.array([len(x) for x in ids]), np.concatenate(ids))]})
+    def packed(part, run, doc_ids, ids) -> pa.RecordBatch:
+        file = pack_file(part, run, np.array(doc_ids), np.array([len(x) for x in ids]), np.concatenate(ids))
+        return pa.RecordBatch.from_pydict({"file": pa.array([file], pa.binary())})
 
     ordered = (docs.select("doc_id", "text").repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id")
                .sortWithinPartitions("doc_id"))
-    (ordered.mapInPandas(files, "file binary").select(F.col("file").cast("string"))
+    (ordered.mapInArrow(files, "file binary").select(F.col("file").cast("string"))
      .write.option("maxRecordsPerFile", 1).text(folder))
 
 
