@@ -154,6 +154,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) and r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_one_link_joins_two_large_families(spark):
+    base, rng = sentence(65, 300).split(), random.Random(6)
+
+    def changed(places, tag: str, words=base) -> list[str]:
+        return [f"{tag}{i}" if i in places else w for i, w in enumerate(words)]
+
+    apart = range(5, 161, 13)  # two texts with 8 changed words between them are linked, with 10 they are not
+    texts = {1: " ".join(changed(apart[:2], "other")), 2: " ".join(changed(apart[:10], "other"))}
+    for start, family in ((1000, base), (2000, changed(apart, "other"))):
+        for i in range(start, start + 150):
+            texts[i] = " ".join(changed(rng.sample(range(170, 300), 2), f"own{i}x", family))
+    sets = {i: set(lsh_forest.shingles(t, 3).tolist()) for i, t in texts.items()}
+    assert [(a, b) for a in (1, *range(1000, 1150)) for b in (2, *range(2000, 2150))
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])] == [(1, 2)]
+    found = lsh_forest.group_documents(documents(spark, texts), words=3, percent=85).collect()
+    assert {r["component_id"] for r in found} == {1}
+
+
 def test_fingerprints_follow_edits(spark):
     a, b = sentence(1, 300), sentence(2, 300)
     half = a[:1200] + b[:len(a) - 1200]
