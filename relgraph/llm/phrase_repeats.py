@@ -28,7 +28,7 @@ _BATCH = 4 << 20  # bytes of text whose phrases are compared before they are sen
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTES = np.random.default_rng(3).integers(1, 1 << 63, 256, np.uint64)
-_FIELDS = {"key": np.uint64, "phrase": np.uint32, "mixed": np.bool_, "doc": np.int64, "start": np.uint32, "n": np.uint8}
+_FIELDS = {"key": np.uint64, "phrase": np.uint64, "mixed": np.bool_, "doc": np.int64, "start": np.uint32, "n": np.uint8}
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -139,7 +139,7 @@ def _repeats(docs: DataFrame, places, purpose: str) -> DataFrame:
                     continue
                 hasher.load(text)
                 key, phrase, start, n = places(hasher, row)
-                held.append((key, phrase.astype(np.uint32), np.zeros(len(key), bool), np.full(len(key), row.doc_id), start.astype(np.uint32), n.astype(np.uint8)))
+                held.append((key, phrase.astype(np.uint64), np.zeros(len(key), bool), np.full(len(key), row.doc_id), start.astype(np.uint32), n.astype(np.uint8)))
                 size += len(text)
                 if size >= _BATCH:
                     yield combined()

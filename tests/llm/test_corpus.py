@@ -105,6 +105,12 @@ def test_repeats_match_brute_force(spark):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == expected
 
 
+def test_phrases_are_told_apart_by_all_bits(spark):
+    places = lambda hasher, row: (np.array([7], np.uint64), np.array([row.doc_id << 32], np.uint64), np.zeros(1), np.ones(1))
+    rows = phrase_repeats._repeats(documents(spark, {1: "a" * 100, 2: "b" * 100}), places, "parse").collect()
+    assert {r["doc_id"] for r in rows} == {1, 2} and all(r["compare"] for r in rows)
+
+
 def test_archives_round_trip(spark, scratch):
     big = "".join(random.Random(1).choices("<p>abc", k=1200))
     html = {1: big, 2: big, 3: "small", 4: "small", 5: None, 6: "é\r\n\r\n" * 400, 7: "x" * (17 << 20)}
