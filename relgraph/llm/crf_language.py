@@ -148,20 +148,22 @@ class WordLabeller:
                 model.moves += 0.3 * (held - pairs) / np.sqrt(seen_moves)
         return model
 
-    def label(self, texts: list[str], features: Features) -> tuple[np.ndarray, np.ndarray]:
-        """Words in each text, and the mean label probabilities of its words."""
+    def label(self, texts: list[str], features: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words in each text, and means over its words: of each label's
+        probability, and of the probability of the word's likeliest label."""
         text = " ".join(texts)
         starts, n, word, bucket = features.words(text)
         ends = np.cumsum([len(t.lower()) + 1 for t in texts]) + 1
         owner = np.searchsorted(ends, starts, "right")
         lengths = np.bincount(owner, minlength=len(texts))
-        if not n:
-            return lengths, np.zeros((len(texts), len(self.labels)))
+        if not n or not self.labels:
+            return lengths, np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         at, real = _chains(lengths)
         found = np.empty((n, len(self.labels)))
         found[at[real]] = forward_backward(self._scores(n, word, bucket)[at], self.moves, real)[0][real]
-        sums = np.stack([np.bincount(owner, f, len(texts)) for f in found.T], axis=1)
-        return lengths, sums / np.maximum(lengths, 1)[:, None]
+        sums = np.stack([np.bincount(owner, f, len(texts)) for f in [*found.T, found.max(axis=1)]], axis=1)
+        means = sums / np.maximum(lengths, 1)[:, None]
+        return lengths, means[:, :-1], means[:, -1]
 
 
 def fit_on(docs: DataFrame) -> WordLabeller:
@@ -185,10 +187,11 @@ def fit_on(docs: DataFrame) -> WordLabeller:
 
 
 def label_documents(docs: DataFrame, model: WordLabeller) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs``, from ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``certainty`` to ``docs``, from ``text`` alone.
 
-    ``score`` is the mean probability of ``lang_pred`` over all words.  A text
-    that is null or has no letter gets ``und`` and 0.
+    ``score`` is the mean probability of ``lang_pred`` over all words, and
+    ``certainty`` that of each word's own likeliest language.  A text that is
+    null or has no letter gets ``und`` and 0.
     """
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         features = Features()
@@ -196,16 +199,16 @@ def label_documents(docs: DataFrame, model: WordLabeller) -> DataFrame:
             texts = frame["_text"].fillna("").tolist()
             ends = np.cumsum([len(t) for t in texts])
             runs = np.split(np.arange(len(texts)), np.searchsorted(ends, np.arange(_PIECE, ends[-1], _PIECE), "right")) if texts else []
-            words, means = zip(*[model.label([texts[i] for i in run], features) for run in runs if len(run)])
-            words, means = np.concatenate(words), np.concatenate(means)
+            words, means, certain = zip(*[model.label([texts[i] for i in run], features) for run in runs if len(run)])
+            words, means, certain = np.concatenate(words), np.concatenate(means), np.concatenate(certain)
             told = (words > 0) & bool(model.labels)
             best = means.argmax(axis=1) if model.labels else np.zeros(len(texts), int)
             yield frame.drop(columns="_text").assign(
                 lang_pred=[model.labels[b] if t else UNDETERMINED for b, t in zip(best, told)],
-                score=np.where(told, means.max(axis=1, initial=0), 0.0))
+                score=np.where(told, means.max(axis=1, initial=0), 0.0), certainty=certain)
 
     kept = docs.withColumn("_text", F.col("text"))
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("certainty", DoubleType())])
     return kept.mapInPandas(label, schema)
 
 
@@ -224,7 +227,12 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_recognised(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` without those that are in no language: texts without letters,
-    and those in which no language reaches ``least`` of the words."""
+    and those whose words are labelled, each in any language, with a mean
+    probability below ``least``.  If no row has a ``lang`` to learn from, only
+    texts without letters go."""
     rows = docs.select(*docs.columns)
-    found = label_documents(rows, fit_on(rows))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
+    model = fit_on(rows)
+    if not model.labels:
+        return rows.where(F.col("text").rlike(r"\p{L}"))
+    found = label_documents(rows, model)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= least)).select(*docs.columns)

@@ -221,3 +221,15 @@ def test_texts_without_letters_have_no_language(spark):
     found = {r["doc_id"]: r for r in crf_language.label_documents(documents(spark, ODD | {9: "12 !?", 10: "und der hund"}), model).collect()}
     assert {i for i, r in found.items() if r["lang_pred"] == "und"} == {1, 2, 3, 9} and found[10]["lang_pred"] == "de"
     assert "found" in crf_language.keep_recognised(documents(spark, {})).columns
+
+
+def test_clean_texts_are_kept_without_labels_or_in_many_languages(spark):
+    texts = ODD | {9: "12 !?"}
+    assert {r["doc_id"] for r in crf_language.keep_recognised(documents(spark, texts)).collect()} == {4, 5, 6, 7, 8}
+    own = {lang: ["".join(random.Random(f"{lang}{i}").choices(letters, k=6)) for i in range(40)]
+           for lang, letters in (("a", "abcd"), ("b", "efgh"), ("c", "ijkl"), ("d", "mnop"))}
+    texts = {i: " ".join(random.Random(i).choices(own["abcd"[i % 4]], k=80)) for i in range(80)}
+    langs = {i: "abcd"[i % 4] for i in texts}
+    texts[100] = " ".join(" ".join(random.Random(5).choices(words, k=40)) for words in own.values())
+    kept = crf_language.keep_recognised(documents(spark, texts, langs), least=0.6)
+    assert {r["doc_id"] for r in kept.collect()} == set(texts)
