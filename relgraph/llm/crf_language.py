@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -167,23 +168,25 @@ class WordLabeller:
 
 
 def fit_on(docs: DataFrame) -> WordLabeller:
-    """Fit on up to about ``SAMPLE_ROWS`` documents of each ``lang`` of ``docs``.
+    """Fit on up to ``SAMPLE_ROWS`` different texts of each ``lang`` of ``docs``.
 
-    The sample is chosen by a hash of the text, with one passage of at most
+    They are those with the smallest hashes, with one passage of at most
     ``SAMPLE_CHARS`` characters from a hashed place in each.
     """
-    labelled = docs.where("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    draw = lambda salt, parts: F.pmod(F.xxhash64(F.lit(salt), "text"), F.lit(parts))
+    labelled = docs.where("lang is not null and text is not null").select("text", "lang", draw(1, 1 << 62).alias("hash"))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not counts:
         return WordLabeller.fit([], [])
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE_ROWS / n)])
-    draw = lambda salt, parts: F.pmod(F.xxhash64(F.lit(salt), "text"), F.lit(parts))
+    # Twice the share that is needed holds the smallest hashes, although counts are estimates.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * SAMPLE_ROWS / max(n, 1))])
     start = draw(2, 1 << 20) / (1 << 20) * F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
-    rows = (labelled.where(draw(1, 1 << 30) < share[F.col("lang")] * (1 << 30))
-            .select(F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"), "lang")
-            .limit(2 * SAMPLE_ROWS * len(counts)).collect())
+    rows = (labelled.where(F.col("hash") < share[F.col("lang")] * (1 << 62))
+            .select("lang", "hash", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
+            .groupBy("lang", "hash").agg(F.min("text").alias("text")).collect())
     rows.sort()
-    return WordLabeller.fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    chosen = sorted((r["text"], lang) for lang, own in groupby(rows, lambda r: r["lang"]) for r in islice(own, SAMPLE_ROWS))
+    return WordLabeller.fit([text for text, _ in chosen], [lang for _, lang in chosen])
 
 
 def label_documents(docs: DataFrame, model: WordLabeller) -> DataFrame:

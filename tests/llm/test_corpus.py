@@ -208,6 +208,12 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
 
 
+def test_languages_with_few_texts_are_learned(spark):
+    texts = {i: sentence(i, 20) for i in range(30)}
+    docs = documents(spark, texts, {i: "abcdef"[i % 6] for i in texts}).crossJoin(spark.range(1000))
+    assert crf_language.fit_on(docs).labels == list("abcdef")
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     found = crf_language.document_languages(spark, base).where("held_out")
