@@ -9,6 +9,7 @@ which the document is due, and sorting by that time gives training order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,43 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total: float, mos
     return ranked.withColumn("target", target).drop("_weight", "_cap")
 
 
+def _last_pass(placed: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fill the ``rest`` of each source with whole documents in their order.
+
+    Adds ``place`` to ``placed``, the words taken before the document (null if
+    it is not taken), and ``filled`` to ``sources``, the words taken in all.
+    Each round takes documents up to the first that does not fit, and the next
+    one goes on behind it with those that are no larger than what is left.
+    """
+    end = F.col("before") + F.col("size")
+    reached = placed.join(sources, "code").where(end <= F.col("rest")).groupBy("code").agg(F.max(end).alias("reached"))
+    first = stored(sources.join(reached, "code", "left").fillna(0, ["reached"]).withColumn("filled", F.col("reached")), "mix-reached")
+    state = first.select("code", "rest", F.col("reached").alias("filled"), F.col("reached").alias("behind"))
+    later = []
+    while True:
+        fitting = placed.join(state, "code").where(
+            (F.col("size") > 0) & (F.col("before") >= F.col("behind")) & (F.col("size") <= F.col("rest") - F.col("filled")))
+        fitting = stored(fitting.select("code", "before", "size", "rest", "filled"), "mix-fitting")
+        if not fitting.take(1):
+            break
+        ordered = running_totals(fitting, [F.col("code"), F.col("before")], "size", "place", group="code")
+        ordered = stored(ordered.withColumn("place", F.col("place") + F.col("filled")), "mix-filling")
+        top = F.col("place") + F.col("size")
+        later.append(ordered.where(top <= F.col("rest")).select("code", "before", F.col("place").alias("_later")))
+        step = ordered.groupBy("code").agg(F.max(F.when(top <= F.col("rest"), top)).alias("_filled"),
+                                           F.min(F.when(top > F.col("rest"), F.col("before"))).alias("_behind"))
+        # A source is done once nothing behind is left out.
+        state = stored(state.join(step, "code").select("code", "rest", F.col("_filled").alias("filled"), F.col("_behind").alias("behind")), "mix-state")
+        first = stored(first.join(state.select("code", F.col("filled").alias("_filled")), "code", "left")
+                       .withColumn("filled", F.coalesce("_filled", "filled")).drop("_filled"), "mix-filled")
+    early = F.when((F.col("size") > 0) & (end <= F.col("reached")), F.col("before"))
+    out = placed.join(first.select("code", "reached"), "code").withColumn("place", early).drop("reached")
+    if later:
+        out = (out.join(reduce(DataFrame.unionAll, later), ["code", "before"], "left")
+               .withColumn("place", F.coalesce("place", F.when(F.col("size") > 0, F.col("_later")))).drop("_later"))
+    return stored(out, "mix-last-pass"), first.drop("reached")
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: float = 1.5, most: float = 2.0,
              ramps: Sequence[tuple[float, float]] = RAMPS, seed: int = 17) -> DataFrame:
     """How often the mix takes each document, and when.
@@ -59,9 +97,10 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: float
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``,
     ``copies`` and ``due`` (an array with the training time, 0 to 1, of each
     copy).  A source is read in a fixed shuffled order, pass after pass, up to
-    its target.  Documents stay whole: the last pass ends before the document
-    that would exceed the target, and one more document, the one whose size
-    is nearest to the shortfall, is taken if that brings the sum closer.
+    its target.  Documents stay whole: the last pass leaves out those that
+    would exceed the target and goes on with smaller ones until none fits.  One
+    more document, the one whose size is nearest to the shortfall, is taken if
+    that brings the sum closer.
     Documents without words are taken once per full pass; a null source is a
     source of its own.  Rows that share a ``doc_id`` may differ in ``copies``.
     """
@@ -75,22 +114,20 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), total: float
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(1))
     sources = sources.withColumn("passes", passes).withColumn(
         "rest", F.col("target") - F.col("passes") * F.col("source_size"))
-    end, fits = F.col("before") + F.col("size"), F.col("before") + F.col("size") <= F.col("rest")
-    reached = (placed.join(sources, "code").where(fits).groupBy("code").agg(F.max(end).alias("_reached")))
-    short = sources.join(reached, "code", "left").withColumn(
-        "short", F.col("rest") - F.coalesce("_reached", F.lit(0))).drop("_reached")
-    short = stored(short, "mix-shortfall")
-    gap = F.abs(F.col("size") - F.col("short"))
-    extra = (placed.join(short, "code").where(~fits & (gap < F.col("short")))
-             .groupBy("code").agg(F.min(F.struct(gap, "doc_id"))["doc_id"].alias("extra")))
-    chosen = stored(short.join(extra, "code", "left"), "mix-choice")
-
-    taken = placed.join(chosen, "code").withColumn("copies", (
-        F.col("passes") + F.when(fits & (F.col("size") > 0) | F.col("doc_id").eqNullSafe(F.col("extra")) & ~fits, 1)
-        .otherwise(0)).cast("int"))
+    last, filled = _last_pass(placed, stored(sources, "mix-passes"))
+    gap, short = F.abs(F.col("size") - F.col("short")), F.col("rest") - F.col("filled")
+    # Among documents with words, ``before`` tells those of a source apart.
+    extra = (last.join(filled.select("code", "filled", short.alias("short")), "code").where(F.col("place").isNull() & (gap < F.col("short")))
+             .groupBy("code").agg(F.min(F.struct(gap, "doc_id", "before"))["before"].alias("extra")))
+    chosen = stored(filled.join(extra, "code", "left"), "mix-choice")
+
+    place = F.coalesce("place", F.when((F.col("size") > 0) & (F.col("before") == F.col("extra")), F.col("filled")))
+    taken = last.join(chosen, "code").withColumn("place", place).withColumn(
+        "copies", (F.col("passes") + F.col("place").isNotNull().cast("int")).cast("int"))
     # Share of the source's demand met when copy k is due, then the time at
     # which the ramp's integral reaches that share.
-    share = lambda k: F.least(F.lit(1.0), (k * F.col("source_size") + F.col("before") + F.col("size") / 2)
+    start = lambda k: F.when(k < F.col("passes"), F.col("before")).otherwise(F.col("place"))
+    share = lambda k: F.least(F.lit(1.0), (k * F.col("source_size") + start(k) + F.col("size") / 2)
                               / F.greatest("target", F.lit(1e-9)))
     early, late = F.col("early"), F.col("late")
     when = lambda u: u * (early + late) / (early + F.sqrt(early * early + (late * late - early * early) * u))

@@ -208,6 +208,14 @@ def test_mix_meets_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
 
 
+def test_long_documents_do_not_end_a_source(spark):
+    texts = {i: "word " * (2000 if i < 6 else 20) for i in range(606)}  # a long document in each source
+    plan = curriculum.plan_mix(documents(spark, texts, sources={i: "abcdef"[i % 6] for i in texts}), weights=(1,), total=0.4).collect()
+    assert sum(r["size"] * r["copies"] for r in plan) == 6 * 1600
+    assert all(r["target"] == pytest.approx(1600) and r["copies"] == len(r["due"]) for r in plan)
+    assert len({t for r in plan for t in r["due"]}) >= 80  # spread over the run, not all at its end
+
+
 def test_languages_with_few_texts_are_learned(spark):
     texts = {i: sentence(i, 20) for i in range(30)}
     docs = documents(spark, texts, {i: "abcdef"[i % 6] for i in texts}).crossJoin(spark.range(1000))
