@@ -8,6 +8,7 @@ it decide.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,15 +30,31 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, key: str, place: str) -> DataFrame:
+def runs(n: int) -> list[tuple[int, int]]:
+    """Start and length of the runs that an item of ``n`` words is cut into, one
+    more than words of it may be replaced, so that one run stays whole."""
+    parts = n * (100 - LEAST_EQUAL) // 100 + 1
+    edges = [i * n // parts for i in range(parts + 1)]
+    return [(a, b - a) for a, b in zip(edges, edges[1:])]
+
+
+def _run_seeds(items: DataFrame, sizes: list[int], masks: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Seeds of the runs of items with ``sizes`` words, hashed as by :func:`_seeds`."""
+    seed = lambda start, length: F.xxhash64(F.lit(masks.index(tuple(range(length)))), *[F.get("_words", F.lit(start + o)) for o in range(length)])
+    found = [F.when(F.size("_words") == n, F.array(*[F.struct(F.lit(start).alias("item_word"), seed(start, length).alias("seed"))
+                                                     for start, length in runs(n)])) for n in sizes]
+    return items.where(F.size("_words").isin(sizes)).select("item_id", F.inline(F.coalesce(*found)))
+
+
+def _seeds(rows: DataFrame, key: str, place: str, masks: Sequence[tuple[int, ...]] = MASKS) -> DataFrame:
     """``(key, place, seed)``: the hash of each mask at each word of ``_words``."""
-    offsets = sorted({o for mask in MASKS for o in mask})
+    offsets = sorted({o for mask in masks for o in mask})
     n = F.size("_words")
     shifted = [F.slice("_words", F.lit(o + 1), F.greatest(n - o, F.lit(0))).alias(f"w{o}") for o in offsets]
-    numbered = rows.where(n > min(m[-1] for m in MASKS)).select(
+    numbered = rows.where(n > min(m[-1] for m in masks)).select(
         key, F.inline(F.arrays_zip(F.sequence(F.lit(0), n - 1).alias(place), *shifted)).alias(place, *[f"w{o}" for o in offsets]))
     hashes = [F.when(F.col(f"w{mask[-1]}").isNotNull(), F.xxhash64(F.lit(i), *[F.col(f"w{o}") for o in mask]))
-              for i, mask in enumerate(MASKS)]
+              for i, mask in enumerate(masks)]
     return numbered.select(key, place, F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
@@ -49,14 +66,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     best alignment and ``at_word``, where the item would begin in the document
     (below 0 if its start is missing).  An item is found where, in ``WINDOW``
     aligned words in a row (or in the whole item, if it is shorter),
-    ``LEAST_EQUAL`` percent are equal.  Items and documents shorter than a
-    mask, or without text, match nothing.
+    ``LEAST_EQUAL`` percent are equal.  An item of a single word is found
+    wherever that word stands; items without words match nothing.
     """
     items = stored(benchmark.select("item_id", words(F.col("text")).alias("_words")).where("_words is not null"), "benchmark-words")
-    index = stored(_seeds(items, "item_id", "item_word").distinct(), "benchmark-seeds")
+    # Masks reach too far for short items, which are found by runs of words instead.
+    sizes = sorted(r["n"] for r in items.select(F.size("_words").alias("n")).where(F.col("n").between(1, WINDOW - 1)).distinct().collect())
+    masks = [*MASKS, *[tuple(range(length)) for length in sorted({length for n in sizes for _, length in runs(n)})]]
+    index = _seeds(items, "item_id", "item_word")
+    if sizes:
+        index = index.unionByName(_run_seeds(items, sizes, masks))
+    index = stored(index.distinct(), "benchmark-seeds")
     # Each block is small enough to send to every task, however large the benchmark is.
     blocks = -(-index.count() // BLOCK_ROWS) or 1
-    seeds = _seeds(docs.select("doc_id", words(F.col("text")).alias("_words")), "doc_id", "doc_word")
+    seeds = _seeds(docs.select("doc_id", words(F.col("text")).alias("_words")), "doc_id", "doc_word", masks)
     hits = reduce(DataFrame.unionAll, [
         seeds.join(F.broadcast(index.where(F.pmod("seed", F.lit(blocks)) == b)), "seed")
         .select("doc_id", "item_id", (F.col("doc_word") - F.col("item_word")).alias("at_word")) for b in range(blocks)])

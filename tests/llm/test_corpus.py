@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -135,9 +136,22 @@ def test_leaks_are_found_through_substitutions(spark):
                    22: sentence(3, 50) + " " + " ".join(items[1].split()[:8]), 23: "too short"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["at_word"]) for r in spaced_seeds.find_leaks(documents(spark, texts), benchmark).collect()}
-    assert found == {(20, 1, 30), (21, 2, 0)}
+    assert found == {(20, 1, 30), (21, 2, 0), (23, 3, 0)}
     kept = spaced_seeds.decontaminate(documents(spark, texts), benchmark)
-    assert kept.count() == len(texts) - 2 and "found" in kept.columns
+    assert kept.count() == len(texts) - 3 and "found" in kept.columns
+
+
+def test_short_items_are_found_wherever_words_are_replaced(spark):
+    items, texts, expected = {}, {}, set()
+    for n in range(2, 13):
+        items[n] = " ".join(f"item{n}x{i}" for i in range(n))
+        for replaced in combinations(range(n), n // 5):
+            doc_id = len(texts)
+            texts[doc_id] = "before it " + " ".join("other" if i in replaced else w for i, w in enumerate(items[n].split())) + " behind"
+            expected.add((doc_id, n, 2))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = spaced_seeds.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["at_word"]) for r in found} == expected
 
 
 def test_near_duplicates_match_brute_force(spark):
