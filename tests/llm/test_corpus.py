@@ -192,6 +192,16 @@ def test_one_link_joins_two_large_families(spark):
     assert {r["component_id"] for r in found} == {1}
 
 
+def test_sketches_never_hide_a_link():
+    members = np.random.default_rng(7).integers(0, 1 << 63, 9000, np.uint64)
+    for one, other in ((members[:8000], members[700:]), (members[:8300], members[:8000]), (members[:400], members[20:420])):
+        differ = len(np.setxor1d(one, other))
+        for bits in ((1024, 1024), (1024, 16384), (32768, 16384)):
+            assert lsh_forest.apart(lsh_forest.sketch(one, bits[0]), lsh_forest.sketch(other, bits[1])) <= differ
+        shared = len(np.intersect1d(one, other))
+        assert (differ <= lsh_forest.most_apart(len(one) + len(other), 85)) == (100 * shared >= 85 * (shared + differ))
+
+
 def test_fingerprints_follow_edits(spark):
     a, b = sentence(1, 300), sentence(2, 300)
     half = a[:1200] + b[:len(a) - 1200]
