@@ -1,9 +1,10 @@
 """Operators that prepare text corpora for language-model training.
 
-Each module holds one operator on DataFrames of documents or pages: curve
-sharding, token attribution, repeated-passage removal, web archives,
-benchmark decontamination, near-duplicate search, edit-sensitive
-fingerprints, token files, source mixing and language labelling.
+Each module holds one operator on DataFrames of documents, pages,
+conversations or vectors: curve sharding, token attribution, repeated-passage
+removal, web archives, benchmark decontamination, near-duplicate search,
+edit-sensitive fingerprints, token files, source mixing, language labelling,
+conversation repair, chat formatting and hard-negative mining.
 """
 
 import sys
