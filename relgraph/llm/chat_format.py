@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.llm.turn_streams import dealt, in_order, runs
+from relgraph.llm.turn_streams import batches, dealt, in_order, runs
 
 LEARNED = "assistant"  # the role whose texts count in training
 PART_CHARS = 4_000_000  # a longer conversation is written in parts of whole turns
@@ -92,18 +92,17 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, part_chars: int
     empty, rows without a ``conv_id`` are one conversation, and repeated rows
     are written as often as they stand there.
     """
-    def stream(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def stream(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(tokenizer_file)
 
-        def encoded() -> pd.DataFrame:
+        def encoded() -> tuple:
             text = "".join(pieces)
             found = tokenizer.encode(text, add_special_tokens=False)
             places = np.array(spans, np.int64).reshape(-1, 2)
             learned = locate(np.array(found.offsets, np.int64).reshape(-1, 2), places[:, 0], places[:, 1])
             names = ("first_token", "end_token", "start", "end")
-            return pd.DataFrame({"conv_id": [owner], "part": [part], "formatted": [text], "input_ids": [found.ids],
-                                 "learned": [[dict(zip(names, row)) for row in learned.tolist()]]})
+            return owner, part, text, np.array(found.ids, np.int32), [dict(zip(names, row)) for row in learned.tolist()]
 
         pieces, spans, size, part, owner = [], [], 0, 0, None
         for new, conv_id, rows in runs(frames):
@@ -124,7 +123,8 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, part_chars: int
             yield encoded()
 
     filled = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
-    found = in_order(dealt(filled)).mapInPandas(stream, f"conv_id string, {FORMATTED}")
+    columns = ["conv_id", "part", "formatted", "input_ids", "learned"]
+    found = in_order(dealt(filled)).mapInPandas(lambda frames: batches(stream(frames), columns, 20), f"conv_id string, {FORMATTED}")
     return found.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
 
 
@@ -139,9 +139,9 @@ def digest_formatted(formatted: DataFrame) -> DataFrame:
     """
     columns = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def result() -> pd.DataFrame:
-            return pd.DataFrame([(owner, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars)], columns=columns)
+    def read(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        def result() -> tuple:
+            return owner, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
 
         turns = None
         for new, conv_id, rows in runs(frames):
@@ -162,5 +162,5 @@ def digest_formatted(formatted: DataFrame) -> DataFrame:
             yield result()
 
     found = formatted.select(F.col("conv_id").cast("string"), "formatted", "learned").mapInPandas(
-        read, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+        lambda frames: batches(read(frames), columns), "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
     return found.withColumn("conv_id", F.col("conv_id").cast(formatted.schema["conv_id"].dataType))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.llm.tables import SPACES
-from relgraph.llm.turn_streams import Spool, dealt, in_order, runs
+from relgraph.llm.turn_streams import Spool, batches, dealt, in_order, runs
 
 REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5  # costs; the last is that of leaving a truncated turn in
 #: States: nothing yet, after the system turn, after a user turn, after an assistant turn.
@@ -74,7 +74,7 @@ class Conversation:
         self.first = self.last = self.initial = None
         self.distinct = 0
 
-    def add(self, rows: pd.DataFrame) -> None:
+    def add(self, rows: dict[str, list]) -> None:
         codes = bytearray()
         for turn, role, fault in zip(rows["turn"], rows["role"], rows["fault"]):
             initial = role[:1]
@@ -89,7 +89,7 @@ class Conversation:
                 self.first = self.last if self.first is None else self.first
                 self.distinct += 1
         self.codes.add(bytes(codes))
-        self.turns.add((rows["turn"].tolist(), rows["role"].tolist(), rows["text"].tolist()))
+        self.turns.add((rows["turn"], rows["role"], rows["text"]))
 
     @property
     def gaps(self) -> int:
@@ -140,20 +140,23 @@ def mark_faults(turns: DataFrame) -> DataFrame:
                              .when(~last.isin(".", "!", "?"), "truncated"))
 
 
-def _conversations(turns: DataFrame, schema: str, finish: Callable[[str | None, Conversation], Iterator[pd.DataFrame]]) -> DataFrame:
-    """Stream marked ``turns`` and hand each conversation to ``finish`` when it is complete."""
-    def stream(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _conversations(turns: DataFrame, schema: str, finish: Callable[[str | None, Conversation], Iterator[tuple]]) -> DataFrame:
+    """Stream marked ``turns``; ``finish`` turns each complete conversation into rows of ``schema``."""
+    columns = ["conv_id", *[field.split()[0] for field in schema.split(", ")]]
+
+    def finished(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         held = None
         for new, conv_id, rows in runs(frames):
             if new:
                 if held:
                     yield from finish(*held)
                 held = conv_id, Conversation()
-            held[1].add(rows.astype(object).where(rows.notna(), None))
+            held[1].add(rows)
         if held:
             yield from finish(*held)
 
-    found = in_order(mark_faults(turns), "fault").mapInPandas(stream, f"conv_id string, {schema}")
+    found = in_order(mark_faults(turns), "fault").mapInPandas(
+        lambda frames: batches(finished(frames), columns), f"conv_id string, {schema}")
     return found.withColumn("conv_id", F.col("conv_id").cast(turns.schema["conv_id"].dataType))
 
 
@@ -166,18 +169,11 @@ def repair_turns(turns: DataFrame) -> DataFrame:
     with the alphabetically first edits is taken.  A conversation with nothing
     worth keeping has no rows; other columns are left out.
     """
-    def finish(conv_id: str | None, held: Conversation) -> Iterator[pd.DataFrame]:
-        rows, done = [], 0
-        for edit, turn, role, text in held.solve()[1]:
-            if role is not None:
-                rows.append((conv_id, done + len(rows), turn, role, text, edit))
-            if len(rows) == 1000:
-                yield pd.DataFrame(rows, columns=columns)
-                rows, done = [], done + 1000
-        if rows:
-            yield pd.DataFrame(rows, columns=columns)
-
-    columns = ["conv_id", "position", "turn", "role", "text", "edit"]
+    def finish(conv_id: str | None, held: Conversation) -> Iterator[tuple]:
+        left = (row for row in held.solve()[1] if row[2] is not None)
+        for position, (edit, turn, role, text) in enumerate(left):
+            yield conv_id, position, turn, role, text, edit
+
     found = _conversations(turns, "position long, turn string, role string, text string, edit string", finish)
     return found.withColumn("turn", F.col("turn").cast(turns.schema["turn"].dataType))
 
@@ -193,7 +189,7 @@ def report_repairs(turns: DataFrame) -> DataFrame:
     """
     counts = ("gaps", *_FAULTS, "illegal", "cost")
 
-    def finish(conv_id: str | None, held: Conversation) -> Iterator[pd.DataFrame]:
+    def finish(conv_id: str | None, held: Conversation) -> Iterator[tuple]:
         cost, edited = held.solve()
         digest, audit, first = hashlib.sha256(), [], True
         for edit, _, role, text in edited:
@@ -202,7 +198,6 @@ def report_repairs(turns: DataFrame) -> DataFrame:
                 digest.update(f"{'' if first else chr(10)}{role}:{text}".encode())
                 first = False
         found = {"gaps": held.gaps, **held.counts, "cost": cost}
-        yield pd.DataFrame([(conv_id, *[found[c] for c in counts], "".join(audit), digest.hexdigest())],
-                           columns=["conv_id", *counts, "audit", "repaired_sha256"])
+        yield conv_id, *[found[c] for c in counts], "".join(audit), digest.hexdigest()
 
     return _conversations(turns, f"{', '.join(f'{c} long' for c in counts)}, audit string, repaired_sha256 string", finish)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pickle
 import tempfile
 from collections.abc import Iterator
+from itertools import islice
 from typing import Any
 
 import pandas as pd
@@ -33,22 +34,29 @@ def in_order(turns: DataFrame, *more: str) -> DataFrame:
     return ordered.select(F.col("conv_id").cast("string"), F.col("turn").cast("string"), "role", "text", *more)
 
 
-def runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, str | None, pd.DataFrame]]:
+def runs(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[bool, str | None, dict[str, list]]]:
     """Cut a sorted stream where ``conv_id`` changes.
 
-    Yields whether a conversation begins, its id and its next rows; a long
-    conversation comes in several pieces.
+    Yields whether a conversation begins, its id and the columns of its next
+    rows, with None for nulls; a long conversation comes in several pieces.
     """
     begun, last = False, None
     for frame in frames:
         if not len(frame):
             continue
-        ids = frame["conv_id"].astype(object).where(frame["conv_id"].notna(), None).tolist()
+        columns = {c: frame[c].astype(object).where(frame[c].notna(), None).tolist() for c in frame}
+        ids = columns["conv_id"]
         starts = [0, *[i for i in range(1, len(ids)) if ids[i] != ids[i - 1]], len(ids)]
         for start, end in zip(starts, starts[1:]):
             new = not begun or ids[start] != last
             begun, last = True, ids[start]
-            yield new, last, frame.iloc[start:end]
+            yield new, last, {c: values[start:end] for c, values in columns.items()}
+
+
+def batches(rows: Iterator[tuple], columns: list[str], size: int = 1000) -> Iterator[pd.DataFrame]:
+    """``rows`` as frames of at most ``size`` rows."""
+    while held := list(islice(rows, size)):
+        yield pd.DataFrame(held, columns=columns)
 
 
 class Spool:
