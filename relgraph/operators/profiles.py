@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relgraph.functions.text import category_key
+from relgraph.operators.iterate import written
 from relgraph.operators.ranking import top_k_per_group
 
 
@@ -164,3 +165,19 @@ def frequency_tables(videos: DataFrame) -> DataFrame:
     return counts.cube(*bands.values()).agg(
         *[(F.grouping(c) == 0).alias(f"by_{name}") for name, c in bands.items()], F.sum("n").alias("videos")).select(
         *[f"by_{name}" for name in bands], *bands.values(), "videos")
+
+
+def return_paths(videos: DataFrame, edges: DataFrame) -> DataFrame:
+    """Paths ``start_id -> via_id -> end_id`` that leave an uploader and come back to it.
+
+    Links are labelled with both uploaders and written; the join then needs
+    the video between and the uploader returned to, so a video with very many
+    links meets each uploader apart, and Spark can split what is left.
+    """
+    known = videos.where(F.col("uploader").isNotNull()).select("video_id", "uploader")
+    links = written(edges.join(known.toDF("src", "src_uploader"), "src").join(known.toDF("dst", "dst_uploader"), "dst")
+                    .where("src_uploader != dst_uploader"), "uploader-links")
+    out = links.select(F.col("src").alias("start_id"), F.col("dst").alias("via_id"),
+                       F.col("src_uploader").alias("uploader"), F.col("dst_uploader").alias("via_uploader"))
+    back = links.select(F.col("src").alias("via_id"), F.col("dst").alias("end_id"), F.col("dst_uploader").alias("uploader"))
+    return out.join(back, ["via_id", "uploader"]).select("start_id", "via_id", "end_id", "uploader", "via_uploader")

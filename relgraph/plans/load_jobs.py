@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from relgraph.operators import edges as edg
 from relgraph.operators import load, parse
 from relgraph.operators import pagerank as pr
+from relgraph.operators.history import merge_history, versions
 from relgraph.operators.ranking import top_k
 from relgraph.schema import CRAWL_FIELDS, VERTEX_SCHEMA
 from relgraph.plans import crawl_load
@@ -135,6 +136,32 @@ def incremental_crawl_upsert(spark: SparkSession, base_dir: str, store_root: str
     return spark.read.parquet(path)
 
 
+def crawl_rows_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of the text crawl and the CSV crawl with ``seen_at``: when the
+    line was fetched or, for CSV lines, its file begun."""
+    text = parse.parse_crawl_records(tables.crawl_lines(spark, base_dir), keep=["file_seq", "line_no", "fetched_at"])
+    csv = parse.parse_crawl_csv_lines(tables.crawl_csv_lines(spark, base_dir)).where("not video_id <=> 'video ID'")
+    begun = tables.crawl_files(spark, base_dir).select("file_seq", F.col("started_at").alias("seen_at"))
+    rows = text.withColumnRenamed("fetched_at", "seen_at").unionByName(csv.join(begun, "file_seq", "left"))
+    return parse.type_video_columns(rows)
+
+
+def record_history(rows: DataFrame, store_root: str) -> DataFrame:
+    """Add typed crawl ``rows`` to the store's history table and return its new version.
+
+    Recording the same rows again gives the same table.
+    """
+    spark = rows.sparkSession
+    path = store.current_path(spark, store_root, store.HISTORY)
+    merged = merge_history(spark.read.parquet(path), rows) if path else versions(rows)
+    return spark.read.parquet(store.write_version(merged, store_root, store.HISTORY))
+
+
+def video_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every crawled version of each video, across the text crawl and the CSV crawl."""
+    return record_history(crawl_rows_seen(spark, base_dir), store_root or new_work_dir(spark, "store"))
+
+
 def snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per video in the store or the crawl: new, changed, unchanged or not
     re-crawled, with views before, after and their difference."""

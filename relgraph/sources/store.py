@@ -16,6 +16,7 @@ from relgraph.schema import EDGE_SCHEMA, STORED_VERTEX_SCHEMA
 
 VERTICES = "videos"
 EDGES = "edges"
+HISTORY = "history"
 
 
 def _fs(spark: SparkSession, path: str):

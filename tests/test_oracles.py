@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from relgraph.plans import crawl_load, degree_job, graph_algorithms, load_jobs, ranking_job, store_graph
+from relgraph.plans import crawl_load, degree_job, discovery, graph_algorithms, load_jobs, ranking_job, store_graph
 from relgraph.plans.oracles import load_oracles
 from relgraph.streaming import jobs as streams
 from tests.compare import assert_same_rows
@@ -69,6 +69,9 @@ QUERIES = {
     "crawl_edge_diff": load_jobs.crawl_edge_diff,
     "resume_edge_build": load_jobs.resume_edge_build,
     "crawl_pagerank_top10": load_jobs.crawl_pagerank_top10,
+    "videos_listed_together": discovery.videos_listed_together,
+    "channel_return_paths": discovery.channel_return_paths,
+    "video_history": load_jobs.video_history,
     "convert_crawl_job": load_jobs.convert_crawl,
     "stream_dedup_lines": streams.stream_dedup_lines,
     "stream_crawl_ingest": streams.stream_crawl_ingest,
