@@ -3,9 +3,15 @@
     python -m relgraph list
     python -m relgraph run degree_distribution /data/crawl --out /data/reports/degrees
     python -m relgraph run pagerank_top10 /data/crawl --show 10
+    python -m relgraph convert /data/csv /data/raw/0.txt /data/raw/1.txt
+    python -m relgraph load /data/store /data/raw/0.txt /data/raw/1.txt
+    python -m relgraph load /data/store /data/csv/file_seq=0 /data/csv/file_seq=1 --csv
+    python -m relgraph query /data/store "SELECT category, count(*) FROM videos GROUP BY category" --show 20
 
-``run`` writes the result as Parquet to ``--out`` (a new folder) and/or shows
-its first rows.  Use ``spark-submit -m relgraph`` style launchers on a cluster
+``run`` works on a folder of source tables, ``convert`` and ``load`` on crawl
+files in load order, and ``query`` on a store that ``load`` has written.
+``run`` and ``query`` write their result as Parquet to ``--out`` (a new folder)
+and/or show its first rows.  Use ``spark-submit -m relgraph`` style launchers on a cluster
 so that the master and resources come from the cluster configuration.
 """
 
@@ -14,8 +20,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from relgraph.plans import (crawl_load, degree_job, estimates, graph_algorithms, load_jobs,
-                            ranking_job, store_graph)
+from relgraph.plans import (crawl_load, degree_job, discovery, estimates, graph_algorithms, learning,
+                            load_jobs, ranking_job, store_graph)
 from relgraph.session import build_session
 from relgraph.streaming import jobs as streams
 
@@ -66,6 +72,14 @@ JOBS = {
     "approx_heavy_listed_ids": estimates.approx_heavy_listed_ids,
     "approx_in_degree_quantiles": estimates.approx_in_degree_quantiles,
     "sample_videos_for_review": estimates.sample_videos_for_review,
+    "videos_listed_together": discovery.videos_listed_together,
+    "influence_correlations": discovery.influence_correlations,
+    "channel_return_paths": discovery.channel_return_paths,
+    "video_history": load_jobs.video_history,
+    "category_classifier": learning.category_classifier,
+    "views_popularity_model": learning.views_popularity_model,
+    "link_prediction": learning.link_prediction,
+    "video_embeddings": learning.video_embeddings,
     "stream_crawl_ingest": streams.stream_crawl_ingest,
     "stream_graph_refresh": streams.stream_graph_refresh,
 }
@@ -78,9 +92,21 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("base_dir", help="folder holding the source tables")
-    run.add_argument("--out", help="write the result here as Parquet (a new folder)")
-    run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--master", help="Spark master, e.g. local[8]; default from the launcher")
+    convert = sub.add_parser("convert", help="convert raw crawl files to CSV")
+    convert.add_argument("out", help="a new folder for the CSV files")
+    load = sub.add_parser("load", help="reload a graph store from crawl files")
+    load.add_argument("store", help="folder of the graph store")
+    load.add_argument("--csv", action="store_true", help="the files are converted CSV files")
+    query = sub.add_parser("query", help="answer a SQL query over a store's videos and links")
+    query.add_argument("store", help="folder of the graph store")
+    query.add_argument("text", help="the query, over the views videos and links")
+    for command in (convert, load):
+        command.add_argument("files", nargs="+", help="crawl files in load order")
+    for command in (run, query):
+        command.add_argument("--out", help="write the result here as Parquet (a new folder)")
+        command.add_argument("--show", type=int, default=0, help="print this many rows")
+    for command in (run, convert, load, query):
+        command.add_argument("--master", help="Spark master, e.g. local[8]; default from the launcher")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -88,7 +114,16 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.base_dir)
+    if args.command == "convert":
+        load_jobs.convert_crawl_files(spark, list(enumerate(args.files)), args.out)
+        return 0
+    if args.command == "load":
+        load_jobs.load_graph_from_files(spark, list(enumerate(args.files)), args.store, args.csv).validation.show()
+        return 0
+    if args.command == "query":
+        result = store_graph.query_graph(store_graph.graph_from_store(spark, args.store), args.text)
+    else:
+        result = JOBS[args.job](spark, args.base_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -66,3 +66,13 @@ def category_key(category) -> Column:
     ``&``, lower-cased; empty or null gives null."""
     key = F.lower(F.replace(strip_outer(category), F.lit("&amp;"), F.lit("&")))
     return F.nullif(key, F.lit(""))
+
+
+def fold_case(value: str) -> Column:
+    """``value`` with letters that differ only in case made equal, one for one.
+
+    Lower-casing leaves some pairs apart; the second line has what the letters
+    of the first line fold to.
+    """
+    return F.translate(F.lower(value), "µſςϐϑϕϖϰϱϵẛ",
+                                       "μsσβθφπκρεṡ")

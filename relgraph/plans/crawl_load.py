@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relgraph.functions.text import fold_case
 from relgraph.operators import degrees as deg
 from relgraph.operators import edges as edg
 from relgraph.operators import load, parse
@@ -115,15 +116,15 @@ def unresolved_references(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = edg.listed_pairs(fl.vertices).distinct()
     dropped = pairs.join(fl.ids.select(F.col("video_id").alias("dst")), "dst", "left_anti")
     counted = dropped.groupBy(F.col("dst").alias("related_id")).agg(F.count(F.lit(1)).alias("referrers"))
-    folded = fl.ids.select(F.lower("video_id").alias("_folded")).distinct().withColumn("_hit", F.lit(True))
-    return (counted.join(folded, F.lower("related_id") == F.col("_folded"), "left")
+    folded = fl.ids.select(fold_case("video_id").alias("_folded")).distinct().withColumn("_hit", F.lit(True))
+    return (counted.join(folded, fold_case("related_id") == F.col("_folded"), "left")
             .select("related_id", "referrers", F.coalesce("_hit", F.lit(False)).alias("case_variant")))
 
 
 def repeated_crawl_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Videos found on two or more distinct lines, which a load overwrites."""
-    rows = crawl_records(spark, base_dir)
-    return (rows.where(F.col("video_id").isNotNull()).groupBy("video_id")
+    rows = crawl_records(spark, base_dir, with_copies=True).select("file_seq", "line_no", "video_id")
+    return (rows.where(F.col("video_id").isNotNull()).distinct().groupBy("video_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("file_seq").alias("files"),
                  F.min("file_seq").alias("first_file_seq"), F.max("file_seq").alias("last_file_seq"))
             .where(F.col("lines") >= 2))
@@ -146,12 +147,13 @@ def crawl_field_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from relgraph.functions.casts import to_float, to_integer
     from relgraph.schema import FLOAT_FIELDS, NUMERIC_FIELDS
-    rows = crawl_records(spark, base_dir)
-    aggs = []
+    rows = crawl_records(spark, base_dir, with_copies=True)
+    marks = {}
     for c in NUMERIC_FIELDS:
         cast = to_float(c) if c in FLOAT_FIELDS else to_integer(c)
-        aggs += [F.count(c).alias(f"{c}__present"), F.count(cast).alias(f"{c}__parsed")]
-    per_file = rows.groupBy("file_seq").agg(*aggs)
+        marks |= {f"{c}__present": F.col(c).isNotNull(), f"{c}__parsed": cast.isNotNull()}
+    lines = rows.select("file_seq", "line_no", *[mark.alias(name) for name, mark in marks.items()]).distinct()
+    per_file = lines.groupBy("file_seq").agg(*[F.count_if(name).alias(name) for name in marks])
     long = per_file.select("file_seq", F.explode(F.array(*[
         F.struct(F.lit(c).alias("field"), F.col(f"{c}__present").alias("present"),
                  F.col(f"{c}__parsed").alias("parsed")) for c in NUMERIC_FIELDS])).alias("q"))
@@ -162,8 +164,8 @@ def crawl_field_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def related_list_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per file: lines, lines without a list, average and longest list length."""
     from relgraph.functions.text import related_list_length, split_fields
-    lines = parse.distinct_lines(tables.crawl_lines(spark, base_dir).select("file_seq", "line_no", "line"))
-    lengths = lines.select("file_seq", related_list_length(split_fields("line")).alias("n"))
+    lines = tables.crawl_lines(spark, base_dir)
+    lengths = lines.select("file_seq", "line_no", related_list_length(split_fields("line")).alias("n")).distinct()
     return lengths.groupBy("file_seq").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("without_list"),
@@ -173,8 +175,7 @@ def related_list_length_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct input lines against distinct loaded ids, and whether they agree."""
-    lines = parse.distinct_lines(tables.crawl_lines(spark, base_dir).select("file_seq", "line_no", "line"))
-    rows = parse.parse_crawl_records(lines, keep=["file_seq", "line_no"]).select("file_seq", "line_no", "video_id")
+    rows = crawl_records(spark, base_dir, with_copies=True).select("file_seq", "line_no", "video_id").distinct()
     return load.validate_counts(rows, rows.select("video_id"))
 
 
@@ -194,9 +195,9 @@ def file_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def crawl_progress_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per raw crawl file: lines and videos written, first and last fetch, time taken."""
     from relgraph.functions.text import field_at, split_fields
-    lines = parse.distinct_lines(tables.crawl_lines(spark, base_dir))
-    per_file = (lines.select("file_seq", "fetched_at", field_at(split_fields("line"), 0).alias("video_id"))
-                .groupBy("file_seq").agg(
+    lines = tables.crawl_lines(spark, base_dir)
+    per_file = (lines.select("file_seq", "line_no", "fetched_at", field_at(split_fields("line"), 0).alias("video_id"))
+                .distinct().groupBy("file_seq").agg(
                     F.count(F.lit(1)).alias("lines"), F.count_distinct("video_id").alias("videos"),
                     F.min("fetched_at").alias("first_fetched"), F.max("fetched_at").alias("last_fetched")))
     files = tables.crawl_files(spark, base_dir).where(F.col("format") == "tsv")
@@ -229,10 +230,9 @@ def crawl_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     (file, id), both combined map-side.
     """
     from relgraph.functions.text import field_at, split_fields
-    raw = tables.crawl_lines(spark, base_dir)
-    per_line = (raw.groupBy("file_seq", "line_no")
-                .agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")))
-    ids = per_line.select("file_seq", field_at(split_fields("line"), 0).alias("video_id"))
+    raw = tables.crawl_lines(spark, base_dir).select(
+        "file_seq", "line_no", field_at(split_fields("line"), 0).alias("video_id"))
+    ids = per_line = raw.groupBy("file_seq", "line_no", "video_id").agg(F.count(F.lit(1)).alias("copies"))
     per_id = (ids.where(F.col("video_id").isNotNull()).groupBy("file_seq", "video_id")
               .agg(F.count(F.lit(1)).alias("n"))
               .groupBy("file_seq").agg(F.count(F.lit(1)).alias("videos"),

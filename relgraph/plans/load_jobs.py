@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relgraph.operators import edges as edg
@@ -34,41 +34,36 @@ class LoadResult:
     edge_path: str
 
 
-def load_rows(rows: DataFrame, store_root: str, input_rows: DataFrame | None = None,
-              reject_dir: str | None = None, order: tuple[str, ...] = ("file_seq", "line_no")) -> LoadResult:
-    """Full reload of the store from typed crawl rows keyed by (file_seq, line_no).
+def load_rows(rows: DataFrame, store_root: str, reject_dir: str | None = None,
+              order: tuple[str, ...] = ("file_seq", "line_no")) -> LoadResult:
+    """Full reload of the store from typed crawl rows keyed by ``order``; copies of a row count once.
 
-    Reset (empty versions), upsert (last row per id wins, which equals
-    upserting the files one by one in file order), validate, set aside rows
-    without an id, then build edges from the winning lists once every vertex
-    is known, and write vertices and edges as new versions.
+    The last row per id wins, which equals upserting the files one by one in
+    file order.  Edges come from the winning lists once every vertex is known.
+    Both tables are written apart from the current ones, hold nothing of
+    them, and replace them in one step at the end; readers never see a half
+    load.  Rows without an id are set aside.  For the validation, input rows
+    are counted by their keys alone and vertices in the table written.
     """
     spark = rows.sparkSession
-    store.reset(spark, store_root)
-    rejected = load.rows_without_id(rows).select(*order, *CRAWL_FIELDS)
+    rejected = load.rows_without_id(rows).select(*order, *CRAWL_FIELDS).distinct()
     if reject_dir is not None:
         rejected.write.mode("errorifexists").parquet(reject_dir)
         rejected = spark.read.parquet(reject_dir)
-    # The input rows are counted on the job that writes the vertices (a named
-    # observation), so validation needs no further pass over the crawl.
-    observed = Observation(f"load-input-{_stamp()}")
-    counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-    winners = load.latest_per_id(counted, order=order).select(*CRAWL_FIELDS)
-    vertex_path = store.write_version(winners, store_root, store.VERTICES)
+    winners = load.latest_per_id(rows, order=order).select(*CRAWL_FIELDS)
+    versions = {store.VERTICES: store.add_version(winners, store_root, store.VERTICES)}
+    vertex_path = store.version_path(store_root, store.VERTICES, versions[store.VERTICES])
     vertices = spark.read.schema(VERTEX_SCHEMA).parquet(vertex_path)
-    edge_path = store.write_version(edg.build_edges(vertices), store_root, store.EDGES)
-    if input_rows is None:
-        n_rows, n_nodes = int(observed.get["rows"]), vertices.count()
-        validation = spark.createDataFrame([(n_rows, n_nodes, n_rows == n_nodes)],
-                                           "csv_rows bigint, node_count bigint, is_valid boolean")
-    else:
-        validation = load.validate_counts(input_rows, vertices)
+    versions[store.EDGES] = store.add_version(edg.build_edges(vertices), store_root, store.EDGES)
+    edge_path = store.version_path(store_root, store.EDGES, versions[store.EDGES])
+    store.publish(spark, store_root, versions)
+    validation = load.validate_counts(rows.select(*order).distinct(), vertices)
     return LoadResult(vertices, spark.read.parquet(edge_path), validation, rejected, vertex_path, edge_path)
 
 
 def load_graph_job(spark: SparkSession, base_dir: str, store_root: str) -> LoadResult:
-    """Reload the store from the raw crawl lines (distinct lines only)."""
-    rows = crawl_load.typed_records(spark, base_dir)
+    """Reload the store from the raw crawl lines."""
+    rows = crawl_load.typed_records(spark, base_dir, with_copies=True)
     return load_rows(rows, store_root, reject_dir=f"{store_root.rstrip('/')}/rejected-{_stamp()}")
 
 
@@ -224,12 +219,19 @@ def crawl_depth_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def convert_crawl_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Convert the raw crawl lines to CSV under ``out_dir`` and return the rows."""
+    """Convert the raw crawl lines to a CSV file for each crawl file under ``out_dir`` and return the rows."""
     rows = crawl_load.convert_rows(spark, base_dir)
     crawl_io.write_crawl_csv(rows, out_dir)
     return rows
 
 
+def convert_crawl_files(spark: SparkSession, files: list[tuple[int, str]], out_dir: str) -> None:
+    """Convert raw crawl text files, given with their numbers, to a CSV file each under ``out_dir``."""
+    order = crawl_io.SCAN_ORDER
+    rows = parse.parse_crawl_records(crawl_io.scan_crawl_text(spark, files), keep=list(order))
+    crawl_io.write_crawl_csv(rows, out_dir, order)
+
+
 def convert_crawl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten text columns per distinct crawl line, also written as CSV files."""
     return convert_crawl_job(spark, base_dir, new_work_dir(spark, "csv"))

@@ -64,14 +64,14 @@ def pagerank_top10(spark: SparkSession, base_dir: str) -> DataFrame:
 def pagerank_report_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The full listing as numbered text lines, also written as a text file.
 
-    The listing is range-partitioned by position, so the part files of the
-    written folder hold consecutive lines and sort in position order.
+    The written folder holds one file with all lines in position order, which
+    one task sorts and streams out.
     """
     g = stored_graph(spark, base_dir)
     listing = global_positions(graph_scores(g), pr.ranking_order())
     lines = listing.select("position", "video_id", pr.report_line().alias("line"))
     out_dir = out_dir or new_work_dir(spark, "report")
-    (lines.repartitionByRange("position").sortWithinPartitions("position")
+    (lines.select("position", "line").repartition(1).sortWithinPartitions("position")
      .select("line").write.mode("errorifexists").text(out_dir))
     return lines
 

@@ -23,6 +23,29 @@ def graph_from_store(spark: SparkSession, store_root: str) -> Graph:
                          store.read_current(spark, store_root, store.EDGES))
 
 
+#: Links out of and into each video.
+DEGREE_QUERY = """
+SELECT video_id, count_if(src = video_id) AS outgoing_degree, count_if(dst = video_id) AS incoming_degree
+FROM videos LEFT JOIN (SELECT src, dst, explode(array_distinct(array(src, dst))) AS video_id FROM links) USING (video_id)
+GROUP BY video_id
+"""
+
+
+def query_graph(graph: Graph, text: str) -> DataFrame:
+    """Answer a SQL query over the views ``videos`` (every vertex column) and ``links`` (``src``, ``dst``).
+
+    The views belong to the session and replace earlier ones of these names.
+    """
+    graph.vertices.createOrReplaceTempView("videos")
+    graph.edges.createOrReplaceTempView("links")
+    return graph.vertices.sparkSession.sql(text)
+
+
+def ad_hoc_graph_query(spark: SparkSession, base_dir: str, text: str = DEGREE_QUERY) -> DataFrame:
+    """The rows of any SQL query over the stored videos and links."""
+    return query_graph(stored_graph(spark, base_dir), text)
+
+
 def video_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-video out-, in- and total degree of the stored graph, zeros included."""
     g = stored_graph(spark, base_dir)

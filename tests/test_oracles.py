@@ -72,6 +72,7 @@ QUERIES = {
     "videos_listed_together": discovery.videos_listed_together,
     "channel_return_paths": discovery.channel_return_paths,
     "video_history": load_jobs.video_history,
+    "ad_hoc_graph_query": store_graph.ad_hoc_graph_query,
     "convert_crawl_job": load_jobs.convert_crawl,
     "stream_dedup_lines": streams.stream_dedup_lines,
     "stream_crawl_ingest": streams.stream_crawl_ingest,

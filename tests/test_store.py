@@ -3,6 +3,7 @@ are idempotent; earlier versions stay readable."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from relgraph.operators import edges as edg
@@ -21,8 +22,8 @@ def test_reload_is_repeatable(spark, sf_small, tmp_path):
     first = load_jobs.load_graph_job(spark, sf_small, root)
     second = load_jobs.load_graph_job(spark, sf_small, root)
     assert same(first.vertices, second.vertices) and same(first.edges, second.edges)
-    assert store.list_versions(spark, root, store.VERTICES) == [1, 2, 3, 4]
-    assert spark.read.parquet(store.version_path(root, store.VERTICES, 1)).count() == 0
+    assert store.list_versions(spark, root, store.VERTICES) == [1, 2]
+    assert store.current_versions(spark, root) == {store.VERTICES: 2, store.EDGES: 2}
     row = first.validation.first()
     lines = tables.crawl_lines(spark, sf_small).select("file_seq", "line_no").distinct().count()
     assert (row.csv_rows, row.node_count, row.is_valid) == (lines, first.vertices.count(), lines == row.node_count)
@@ -34,6 +35,22 @@ def test_reload_is_repeatable(spark, sf_small, tmp_path):
     assert e.join(ids, e.dst == ids.x, "left_anti").count() == 0
 
 
+def test_failed_load_changes_nothing(spark, sf_small, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    load_jobs.load_graph_job(spark, sf_small, root)
+    before = store.read_current(spark, root, store.VERTICES).count()
+    with monkeypatch.context() as broken:
+        broken.setattr(edg, "build_edges", lambda vertices: vertices.select(F.raise_error(F.lit("made to fail")).alias("src")))
+        with pytest.raises(Exception, match="made to fail"):
+            load_jobs.load_graph_job(spark, sf_small, root)
+    assert store.current_versions(spark, root) == {store.VERTICES: 1, store.EDGES: 1}
+    assert store.read_current(spark, root, store.VERTICES).count() == before > 0
+    load_jobs.load_graph_job(spark, sf_small, root)
+    assert store.current_versions(spark, root) == {store.VERTICES: 3, store.EDGES: 3}  # the failed load's folders are passed over
+    store.reset(spark, root)
+    assert store.read_current(spark, root, store.VERTICES).count() == store.read_current(spark, root, store.EDGES).count() == 0
+
+
 def test_write_back_keeps_old_version(spark, sf_small, tmp_path):
     root = str(tmp_path / "store")
     store.write_version(tables.video_nodes(spark, sf_small), root, store.VERTICES)
@@ -96,9 +113,8 @@ def test_report_file_is_in_position_order(spark, sf_small, tmp_path):
     out = str(tmp_path / "report")
     lines = ranking_job.pagerank_report_lines(spark, sf_small, out_dir=out)
     expected = [r.line for r in lines.orderBy("position").collect()]
-    written = []
-    for part in sorted(glob.glob(os.path.join(out, "part-*"))):
-        with open(part, encoding="utf-8") as fh:
-            written += fh.read().splitlines()
+    part, = glob.glob(os.path.join(out, "part-*"))
+    with open(part, encoding="utf-8") as fh:
+        written = fh.read().splitlines()
     assert written == expected
     assert expected[0].startswith("1. Video: ") and ", PageRank Score: " in expected[0]
