@@ -12,6 +12,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +199,8 @@ def test_sketches_never_hide_a_link():
         differ = len(np.setxor1d(one, other))
         for bits in ((1024, 1024), (1024, 16384), (32768, 16384)):
             assert lsh_forest.apart(lsh_forest.sketch(one, bits[0]), lsh_forest.sketch(other, bits[1])) <= differ
+        both = lsh_forest.Sketches(pd.Series([lsh_forest.sketch(x, lsh_forest.BITS) for x in (one, other, one[:100])]))
+        assert both.apart(np.array([0]), np.array([1]))[0] <= differ and both.apart(np.array([2]), np.array([0]))[0] <= len(one) - 100
         shared = len(np.intersect1d(one, other))
         assert (differ <= lsh_forest.most_apart(len(one) + len(other), 85)) == (100 * shared >= 85 * (shared + differ))
 
