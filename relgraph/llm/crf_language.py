@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from relgraph.llm.tables import table
+from relgraph.llm.tables import table, with_safe_names
 
 BUCKETS = 1 << 16  # hashed features
 CHAIN = 64  # words labelled as one chain
@@ -189,30 +189,34 @@ def fit_on(docs: DataFrame) -> WordLabeller:
     return WordLabeller.fit([text for text, _ in chosen], [lang for _, lang in chosen])
 
 
-def label_documents(docs: DataFrame, model: WordLabeller) -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``certainty`` to ``docs``, from ``text`` alone.
-
-    ``score`` is the mean probability of ``lang_pred`` over all words, and
-    ``certainty`` that of each word's own likeliest language.  A text that is
-    null or has no letter gets ``und`` and 0.
-    """
-    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _labelled(model: WordLabeller) -> Column:
+    """``lang_pred``, ``score`` and ``certainty`` of the column ``text``, which alone goes to Python."""
+    @F.pandas_udf("lang_pred string, score double, certainty double")
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         features = Features()
-        for frame in frames:
-            texts = frame["_text"].fillna("").tolist()
+        for batch in batches:
+            texts = batch.fillna("").tolist()
             ends = np.cumsum([len(t) for t in texts])
             runs = np.split(np.arange(len(texts)), np.searchsorted(ends, np.arange(_PIECE, ends[-1], _PIECE), "right")) if texts else []
-            words, means, certain = zip(*[model.label([texts[i] for i in run], features) for run in runs if len(run)])
-            words, means, certain = np.concatenate(words), np.concatenate(means), np.concatenate(certain)
+            found = [model.label([texts[i] for i in run], features) for run in runs if len(run)]
+            words, means, certain = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0), np.zeros((0, len(model.labels))), np.zeros(0))
             told = (words > 0) & bool(model.labels)
             best = means.argmax(axis=1) if model.labels else np.zeros(len(texts), int)
-            yield frame.drop(columns="_text").assign(
-                lang_pred=[model.labels[b] if t else UNDETERMINED for b, t in zip(best, told)],
-                score=np.where(told, means.max(axis=1, initial=0), 0.0), certainty=certain)
+            yield pd.DataFrame({"lang_pred": [model.labels[b] if t else UNDETERMINED for b, t in zip(best, told)],
+                                "score": np.where(told, means.max(axis=1, initial=0), 0.0), "certainty": certain})
+
+    return label("text")
 
-    kept = docs.withColumn("_text", F.col("text"))
-    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("certainty", DoubleType())])
-    return kept.mapInPandas(label, schema)
+
+def label_documents(docs: DataFrame, model: WordLabeller) -> DataFrame:
+    """Add ``lang_pred``, ``score`` and ``certainty`` to ``docs``, from ``text`` alone.
+
+    ``score`` is the mean probability of ``lang_pred`` over all words, and
+    ``certainty`` that of each word's own likeliest language.  A text that is
+    null or has no letter gets ``und`` and 0.  Columns of these names are replaced.
+    """
+    rows, columns = with_safe_names(docs.drop("lang_pred", "score", "certainty"), "text")
+    return rows.withColumn("_found", _labelled(model)).select(*columns, "_found.*")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -237,5 +241,6 @@ def keep_recognised(docs: DataFrame, least: float = 0.3) -> DataFrame:
     model = fit_on(rows)
     if not model.labels:
         return rows.where(F.col("text").rlike(r"\p{L}"))
-    found = label_documents(rows, model)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= least)).select(*docs.columns)
+    plain, columns = with_safe_names(rows, "text")
+    found = plain.withColumn("_found", _labelled(model))
+    return found.where((F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.certainty") >= least)).select(*columns)

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.llm.tables import running_totals, stored, table, word_count
+from relgraph.llm.tables import running_totals, stored, table, with_safe_names, word_count
 
 #: Relative rates at the start and at the end of training, in turn by source.
 RAMPS = ((1.0, 1.0), (0.5, 1.5), (1.5, 0.5))
@@ -142,8 +142,9 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Options are those of :func:`plan_mix`.  ``doc_id`` must tell rows apart.
     """
     plan = plan_mix(docs, **options).where("copies > 0").select("doc_id", F.explode("due").alias("_due"))
-    return (docs.join(plan, "doc_id").select(*docs.columns, "_due")
-            .repartitionByRange("_due", "doc_id").sortWithinPartitions("_due", "doc_id").drop("_due"))
+    rows, columns = with_safe_names(docs, "doc_id")
+    return (rows.join(plan, "doc_id").repartitionByRange("_due", "doc_id")
+            .sortWithinPartitions("_due", "doc_id").select(*columns))
 
 
 def mix_report(spark: SparkSession, base_dir: str) -> DataFrame:

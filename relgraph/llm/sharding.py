@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relgraph.llm.tables import running_totals, table, utf8_size
+from relgraph.llm.tables import running_totals, table, utf8_size, with_safe_names
 
 _PREFIX_BYTES = 7  # as many as fit a signed 64-bit number
 
@@ -123,5 +123,6 @@ def sharded(docs: DataFrame, shards: int) -> DataFrame:
     from it can be skipped by any of the dimensions.  Columns named ``curve``,
     ``shard`` or ``slot`` are replaced; rows may repeat a ``doc_id``.
     """
-    sized = docs.withColumn("_size", utf8_size(F.col("text")))
-    return assign_shards(curve_positions(sized, ["source", "lang", "_size"]), shards).drop("_size", "curve")
+    rows, columns = with_safe_names(docs.drop("curve", "shard", "slot"), "doc_id", "text", "source", "lang")
+    sized = rows.withColumn("_size", utf8_size(F.col("text")))
+    return assign_shards(curve_positions(sized, ["source", "lang", "_size"]), shards).select(*columns, "shard", "slot")

@@ -23,6 +23,13 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def with_safe_names(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``used`` renamed, so that none clashes with
+    those that a step adds, and the columns that undo it."""
+    names = {c: c if c in used else f"column {i}" for i, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 

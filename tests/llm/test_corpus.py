@@ -264,6 +264,18 @@ def test_texts_without_letters_have_no_language(spark):
     assert "found" in crf_language.keep_recognised(documents(spark, {})).columns
 
 
+def test_columns_named_like_helpers_pass_through(spark):
+    names = ["score", "lang_pred", "certainty", "_due", "_part", "_size", "_one", "_at", "_found"]
+    texts = {i: sentence(i, 30) for i in range(40)}
+    docs = documents(spark, texts, {i: "ab"[i % 2] for i in texts}, {i: "xy"[i % 2] for i in texts})
+    docs = docs.withColumns({n: F.concat(F.lit(n), F.col("doc_id")) for n in names})
+    for step in (lambda d: crf_language.keep_recognised(d, least=0), curriculum.mix_documents, lambda d: sharding.sharded(d, shards=3)):
+        out = step(docs)
+        assert out.columns[:len(docs.columns)] == docs.columns
+        rows = out.collect()
+        assert len(rows) >= 40 and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names)
+
+
 def test_clean_texts_are_kept_without_labels_or_in_many_languages(spark):
     texts = ODD | {9: "12 !?"}
     assert {r["doc_id"] for r in crf_language.keep_recognised(documents(spark, texts)).collect()} == {4, 5, 6, 7, 8}
