@@ -11,7 +11,6 @@ one round, not the whole job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from relgraph.session import checkpoint_root, new_work_dir, shuffle_partitions
 
