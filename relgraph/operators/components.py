@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from relgraph.operators.contraction import contract
 from relgraph.operators.graph import undirected_pairs
-from relgraph.operators.iterate import cut, cut_observed, pinned
+from relgraph.operators.hubs import Hubs
+from relgraph.operators.iterate import cut, cut_observed, pinned, written
 
 
 def _min_label_fixpoint(labels: DataFrame, links: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -70,12 +71,17 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
     are trimmed as components of their own (McLendon et al. 2005): a crawl
     has many videos whose lists only name videos never crawled, and
     trimming places them without a colouring pass.
+
+    Links are kept by their source, whose list is short; joins on the listed
+    video deal the links of a hub to several tasks.
     """
     remaining = pinned(ids.select("video_id"), "video_id")
-    links = pinned(edges.where(F.col("src") != F.col("dst")).select("src", "dst"), "src")
+    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    hubs = Hubs(links, "dst")
+    links = pinned(hubs.deal(links), "src")
     done = None
     while True:
-        remaining, links, trimmed = _trim(remaining, links)
+        remaining, links, trimmed = _trim(remaining, links, hubs)
         if trimmed is not None:
             done = trimmed if done is None else cut(done.unionByName(trimmed))
         if not remaining.take(1):
@@ -84,17 +90,17 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
         colour = _min_label_fixpoint(labels, links)
         colour = cut(colour)
         c_src = colour.select(F.col("video_id").alias("src"), F.col("label").alias("c_src"))
-        c_dst = colour.select(F.col("video_id").alias("dst"), F.col("label").alias("c_dst"))
-        inner = (links.join(c_src, "src").join(c_dst, "dst")
-                 .where(F.col("c_src") == F.col("c_dst")).select("src", "dst", F.col("c_src").alias("colour")))
-        inner = pinned(inner, "dst")
+        c_dst = hubs.copies(colour.select("video_id", F.col("label").alias("c_dst")))
+        inner = (links.join(c_src, "src").join(c_dst, hubs.keys)
+                 .where(F.col("c_src") == F.col("c_dst")).select("src", *hubs.keys))
+        inner = pinned(inner, *hubs.keys)
         # Backward pass: a vertex is reached when one of its successors of the
         # same colour is reached; roots start reached.
         reached, seen = cut_observed(colour.where(F.col("video_id") == F.col("label")).select("video_id"),
                                      n=F.count(F.lit(1)))
         frontier = reached
         while seen["n"]:
-            step = (inner.join(frontier.select(F.col("video_id").alias("dst")), "dst")
+            step = (inner.join(hubs.copies(frontier.select("video_id")), hubs.keys)
                     .select(F.col("src").alias("video_id")).distinct()
                     .join(reached, "video_id", "left_anti"))
             step, seen = cut_observed(step, n=F.count(F.lit(1)))
@@ -106,14 +112,13 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
         done = placed if done is None else cut(done.unionByName(placed))
         remaining = pinned(remaining.join(placed, "video_id", "left_anti"), "video_id")
         links = pinned(inner.join(placed.select(F.col("video_id").alias("src")), "src", "left_anti")
-                       .join(placed.select(F.col("video_id").alias("dst")), "dst", "left_anti")
-                       .select("src", "dst"), "src")
+                       .join(hubs.copies(placed.select("video_id")), hubs.keys, "left_anti"), "src")
     if done is None:
         done = ids.select("video_id", F.col("video_id").alias("component")).limit(0)
     return with_component_size(done)
 
 
-def _trim(remaining: DataFrame, links: DataFrame):
+def _trim(remaining: DataFrame, links: DataFrame, hubs: Hubs):
     """Repeatedly place vertices with no remaining in-link or no out-link.
 
     Returns the remaining vertices, the links among them and the placed
@@ -132,7 +137,7 @@ def _trim(remaining: DataFrame, links: DataFrame):
         placed = gone if placed is None else cut(placed.unionByName(gone))
         remaining = pinned(keep, "video_id")
         links = pinned(links.join(gone.select(F.col("video_id").alias("src")), "src", "left_anti")
-                       .join(gone.select(F.col("video_id").alias("dst")), "dst", "left_anti"), "src")
+                       .join(hubs.copies(gone.select("video_id")), hubs.keys, "left_anti"), "src")
 
 
 def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
@@ -144,10 +149,12 @@ def label_propagation(ids: DataFrame, edges: DataFrame, rounds: int = 10) -> Dat
     Labels are counted per (vertex, label) and the best picked by a second
     aggregation, both combined map-side.
     """
-    links = pinned(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")), "src")
+    links = written(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")), "pairs")
+    hubs = Hubs(links, "src")
+    links = pinned(hubs.deal(links), *hubs.keys)
     labels = pinned(ids.select("video_id", F.col("video_id").alias("label")), "video_id")
     for _ in range(rounds):
-        counts = (links.join(labels.select(F.col("video_id").alias("src"), "label"), "src")
+        counts = (links.join(hubs.copies(labels), hubs.keys)
                   .groupBy("dst", "label").agg(F.count(F.lit(1)).alias("n")))
         best = counts.groupBy(F.col("dst").alias("video_id")).agg(
             F.min(F.struct((-F.col("n")).alias("neg"), F.col("label").alias("label"))).alias("w"))

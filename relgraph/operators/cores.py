@@ -20,12 +20,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relgraph.operators.graph import undirected_pairs
-from relgraph.operators.iterate import cut_observed, pinned
+from relgraph.operators.hubs import Hubs
+from relgraph.operators.iterate import cut_observed, pinned, written
 
 
 def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(video_id, core)`` in the undirected view; isolated vertices get 0."""
-    links = pinned(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")), "src")
+    links = written(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")), "pairs")
+    hubs = Hubs(links, "src")
+    links = pinned(hubs.deal(links), *hubs.keys)
     degree = links.groupBy(F.col("src").alias("video_id")).agg(F.count(F.lit(1)).alias("d"))
     est = pinned(ids.join(degree, "video_id", "left")
                  .select("video_id", F.coalesce("d", F.lit(0)).cast("bigint").alias("core")), "video_id")
@@ -35,7 +38,7 @@ def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> D
         # Neighbour values are counted per (vertex, value) straight from the
         # edge join, combined map-side; the vertex's own estimate caps the
         # h-index afterwards (min(own, h) equals the h-index of capped values).
-        offers = (links.join(est.select(F.col("video_id").alias("src"), F.col("core").alias("x")), "src")
+        offers = (links.join(hubs.copies(est.select("video_id", F.col("core").alias("x"))), hubs.keys)
                   .groupBy("dst", "x").agg(F.count(F.lit(1)).alias("n")))
         running = F.sum("n").over(Window.partitionBy("dst").orderBy(F.col("x").desc()))
         h = (offers.withColumn("reach", running)

@@ -1,26 +1,13 @@
-"""Random walks over the link graph: Monte Carlo PageRank and walk corpora.
-
-A walker at a vertex moves to one of its successors chosen uniformly: the
-walkers are joined with the edge table on their position, every candidate
-gets a random key, and the largest key per walker wins (an aggregation
-combined map-side, so a vertex with many successors is never gathered).
-"""
+"""Monte Carlo PageRank: random walks over the link graph, counted by vertex."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from relgraph.operators.iterate import cut, pinned
-
+from relgraph.operators.iterate import cut_observed, pinned
 
-def _step(walkers: DataFrame, links: DataFrame, seed: int) -> DataFrame:
-    """Move every walker ``(walker, at)`` to a uniformly chosen successor;
-    walkers at a vertex without successors drop out."""
-    cand = (walkers.join(links.select(F.col("src").alias("at"), "dst"), "at")
-            .select("walker", "dst", F.rand(seed).alias("_r")))
-    chosen = cand.groupBy("walker").agg(F.max(F.struct("_r", "dst")).alias("c"))
-    return chosen.select("walker", F.col("c.dst").alias("at"))
+_STEPS = 1 << 30  # distinct values of a random share
 
 
 def monte_carlo_pagerank(ids: DataFrame, edges: DataFrame, walks_per_vertex: int = 16,
@@ -32,43 +19,36 @@ def monte_carlo_pagerank(ids: DataFrame, edges: DataFrame, walks_per_vertex: int
     a walk continues with probability ``damping`` and stops at a vertex
     without successors.  The unnormalised score is
     ``(1 - d) * visits(v) / walks_per_vertex``, whose expectation is the
-    fixpoint of ``PR = (1 - d) + d * sum(PR(u) / outdeg(u))``.  Walks run
-    until every walker has stopped; each step is one join and checkpoint.
-    """
-    links = pinned(edges.select("src", "dst"), "src")
-    walkers = ids.select(F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("k"), "video_id")
-    walkers = pinned(walkers.select(F.concat_ws("#", "video_id", F.col("k").cast("string")).alias("walker"),
-                                    F.col("video_id").alias("at")), "walker")
-    visits = walkers.groupBy("at").agg(F.count(F.lit(1)).alias("n"))
-    visits = cut(visits)
-    step_no = 0
-    while walkers.take(1):
-        step_no += 1
-        alive = walkers.where(F.rand(seed * 1000 + step_no) < F.lit(damping))
-        walkers = cut(_step(alive, links, seed * 7919 + step_no))
-        visits = cut(visits.unionByName(walkers.groupBy("at").agg(F.count(F.lit(1)).alias("n")))
-                     .groupBy("at").agg(F.sum("n").alias("n")))
-    scale = (1.0 - damping) / walks_per_vertex
-    return (ids.join(visits.withColumnRenamed("at", "video_id"), "video_id", "left")
-            .select("video_id", (F.coalesce("n", F.lit(0)) * F.lit(scale)).alias("score")))
-
-
-def random_walks(ids: DataFrame, edges: DataFrame, walks_per_vertex: int = 4, length: int = 10,
-                 seed: int = 11) -> DataFrame:
-    """``(walker, step, video_id)`` for truncated uniform random walks.
-
-    ``walks_per_vertex`` walks start at each vertex and take up to ``length``
-    steps; a walk ends early at a vertex without successors.  The walks are
-    long-format rows, so a corpus never sits in one task.
+    fixpoint of ``PR = (1 - d) + d * sum(PR(u) / outdeg(u))``.
+
+    Walkers at one vertex are alike, so only their number is kept, and a
+    vertex where a third of them meet is still one row.  They leave in equal
+    numbers along each link; those left over take different links from a
+    random one on.  Each walker is still as likely to take any link, and the
+    scores vary less than with independent choices.  Random numbers are
+    hashes of seed, step and vertex, so reruns agree.
     """
-    links = pinned(edges.select("src", "dst"), "src")
-    walkers = ids.select(F.explode(F.sequence(F.lit(0), F.lit(walks_per_vertex - 1))).alias("k"), "video_id")
-    walkers = pinned(walkers.select(F.concat_ws("#", "video_id", F.col("k").cast("string")).alias("walker"),
-                                    F.col("video_id").alias("at")), "walker")
-    steps = walkers.select("walker", F.lit(0).alias("step"), F.col("at").alias("video_id"))
-    for i in range(1, length):
-        walkers = cut(_step(walkers, links, seed * 104729 + i))
-        if not walkers.take(1):
-            break
-        steps = steps.unionByName(walkers.select("walker", F.lit(i).alias("step"), F.col("at").alias("video_id")))
-    return cut(steps)
+    listed = Window.partitionBy("src")
+    links = pinned(edges.select("src", "dst", (F.row_number().over(listed.orderBy("dst")) - 1).alias("place"),
+                                F.count(F.lit(1)).over(listed).alias("links")), "src")
+    start = F.lit(walks_per_vertex).cast("bigint")
+    state = pinned(ids.select("video_id", start.alias("walkers"), start.alias("visits")), "video_id")
+    step, seen = 0, {"walking": 1}
+    while seen["walking"]:
+        step += 1
+        chance = _random(seed, step, "stay", "video_id", F.lit(_STEPS)) / _STEPS
+        staying = state.select(F.col("video_id").alias("src"),
+                               F.floor(F.col("walkers") * damping + chance).alias("n")).where("n > 0")
+        turn = F.pmod(F.col("place") + _random(seed, step, "turn", "src", F.col("links")), F.col("links"))
+        moved = (links.join(staying, "src")
+                 .select(F.col("dst").alias("video_id"), (F.expr("n div links") + (turn < F.expr("n % links")).cast("int")).alias("n"))
+                 .groupBy("video_id").agg(F.sum("n").alias("came")))
+        came = F.coalesce("came", F.lit(0))
+        state, seen = cut_observed(state.join(moved, "video_id", "left").select(
+            "video_id", came.alias("walkers"), (F.col("visits") + came).alias("visits")), walking=F.max("walkers"))
+    return state.select("video_id", (F.col("visits") * F.lit((1.0 - damping) / walks_per_vertex)).alias("score"))
+
+
+def _random(seed: int, step: int, use: str, vertex: str, below: Column) -> Column:
+    """A whole number from 0 to ``below - 1``, fixed by seed, step, use and vertex."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(step), F.lit(use), F.col(vertex)), below)
