@@ -100,16 +100,26 @@ def first_places(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, pd.Dat
 
 
 def _pack(kind: str, bucket: np.ndarray, rows: pd.DataFrame) -> Iterator[dict]:
-    """One record per bucket, with each field's values as bytes."""
+    """One record per bucket, with each field's values as bytes.
+
+    All first bytes of a field come first, then all second ones and so on:
+    the high bytes of ids and places hardly differ, and so compress well.
+    """
     order = np.argsort(bucket, kind="stable")
     found, starts = np.unique(bucket[order], return_index=True)
     fields = {c: np.split(rows[c].to_numpy(t)[order], starts[1:]) for c, t in _FIELDS.items()}
     for i, b in enumerate(found):
-        yield {"bucket": int(b), "kind": kind} | {c: parts[i].tobytes() for c, parts in fields.items()}
+        yield {"bucket": int(b), "kind": kind} | {
+            c: parts[i].view(np.uint8).reshape(len(parts[i]), -1).T.tobytes() for c, parts in fields.items()}
 
 
 def _unpack(records: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({c: np.frombuffer(b"".join(records[c]), t) for c, t in _FIELDS.items()})
+    def values(packed: bytes, kind: type) -> np.ndarray:
+        planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+        return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+    return pd.DataFrame({c: np.concatenate([np.zeros(0, t), *[values(packed, t) for packed in records[c]]])
+                         for c, t in _FIELDS.items()})
 
 
 def _repeats(docs: DataFrame, places, purpose: str) -> DataFrame:
