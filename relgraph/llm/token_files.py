@@ -143,7 +143,7 @@ def open_file(content: bytes) -> tuple[int, int, np.ndarray, np.ndarray, Wavelet
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 0,
-                      tokens_per_file: int = 1 << 22) -> None:
+                      tokens_per_file: int = 1 << 21) -> None:
     """Write the tokens of ``docs(doc_id, text)`` in ascending ``doc_id`` order.
 
     ``end_id`` follows each document, also one whose text is null or empty.

@@ -28,10 +28,11 @@ class WordEncoder:
     """Encodes texts with a byte-level tokenizer file of the ``tokenizers`` library.
 
     ``encode`` gives exactly the ids that the library gives for each whole
-    text without added special tokens.  At most ``kept`` words are remembered.
+    text without added special tokens.  About ``kept`` words are remembered:
+    once half as many are new, those not used since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str, kept: int = 600_000):
+    def __init__(self, tokenizer_file: str, kept: int = 400_000):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kept = kept
@@ -42,16 +43,19 @@ class WordEncoder:
                                  for i in range(max(names) + 1)], np.int64)
         self.spaced = np.array([names.get(i, "").startswith(_SPACE) for i in range(max(names) + 1)])
         self.after_space: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.others: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
         pieces = [self._pieces(t) for t in texts]
-        if len(self.after_space) + len(self.others) > self.kept:
-            self.after_space.clear()
-            self.others.clear()
+        if len(self.after_space) + len(self.others) > self.kept // 2:
+            self.older, self.after_space, self.others = self.after_space, {}, {}
         after_space, others, out = self.after_space, self.others, []
-        self._learn_spaced({w for _, lines in pieces for line in lines for w in line[1:] if w not in after_space})
+        new = {w for _, lines in pieces for line in lines for w in line[1:] if w not in after_space}
+        again = new & self.older.keys()
+        after_space.update((w, self.older[w]) for w in again)
+        self._learn_spaced(new - again)
         self._learn_others({w for _, lines in pieces for w in ("\n", *[line[0] for line in lines]) if w not in others})
         for simple, lines in pieces:
             ids = []
@@ -75,20 +79,19 @@ class WordEncoder:
         return False, [_BREAKS.split(text)]
 
     def _learn_spaced(self, words: Iterable[str]) -> None:
-        model, joined = self.tokenizer.model, []
+        joined = []
         for w in words:
-            if w.isascii() and w.isalpha():  # one piece for the model, whatever stands around it
-                self.after_space[w] = np.array([t.id for t in model.tokenize(_SPACE + w)], np.uint32).tobytes()
-            elif "<" in w or w.split() != [w]:  # perhaps an added token, or more white space
-                self.after_space[w] = self._whole(" " + w)
-            else:
+            if w.isalpha() or "<" not in w and w.split() == [w]:
                 joined.append(w)
+            else:  # perhaps an added token, or more white space
+                self.after_space[w] = self._whole(" " + w)
         runs = [joined[i:i + _JOINED] for i in range(0, len(joined), _JOINED)]
         texts = [" " + " ".join(run) for run in runs]
         for run, found in zip(runs, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, np.uint32)
-            for w, part in zip(run, np.split(ids, np.flatnonzero(self.spaced[ids])[1:]), strict=True):
-                self.after_space[w] = part.tobytes()
+            packed, starts = ids.tobytes(), (np.flatnonzero(self.spaced[ids]) * 4).tolist()
+            parts = [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)])]
+            self.after_space.update(zip(run, parts, strict=True))
 
     def _learn_others(self, words: Iterable[str]) -> None:
         for w in words:
