@@ -103,9 +103,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "item_id", "best.equal_words", (-F.col("best.place")).alias("at_word"))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = stored(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaks")
+def decontaminate(docs: DataFrame, benchmark: DataFrame, least_words: int = 2) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item.
+
+    Items of fewer than ``least_words`` words drop nothing: a single common
+    word would drop most of the corpus.  :func:`find_leaks` still lists them.
+    """
+    items = benchmark.where(F.size(words(F.col("text"))) >= least_words)
+    leaks = stored(find_leaks(docs, items).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti")
 
 

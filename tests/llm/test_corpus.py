@@ -142,6 +142,15 @@ def test_leaks_are_found_through_substitutions(spark):
     assert kept.count() == len(texts) - 3 and "found" in kept.columns
 
 
+def test_items_of_one_word_drop_no_documents(spark):
+    texts = {1: "the first text", 2: "the second", 3: "a third one"}
+    benchmark = spark.createDataFrame([(1, "the"), (2, "third one"), (3, None), (4, "")], "item_id long, text string")
+    left = lambda **options: {r["doc_id"] for r in spaced_seeds.decontaminate(documents(spark, texts), benchmark, **options).collect()}
+    assert left() == {1, 2}
+    assert left(least_words=1) == set()
+    assert left(least_words=3) == {1, 2, 3}
+
+
 def test_short_items_are_found_wherever_words_are_replaced(spark):
     items, texts, expected = {}, {}, set()
     for n in range(2, 13):
