@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from relgraph.operators import parse
 from relgraph.plans import crawl_load, load_jobs, ranking_job, store_graph
+from relgraph.sources import tables
 
 
 def plan(df) -> str:
@@ -21,6 +23,12 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<uploader:string,category:string,views:bigint,rate:double>" in p
 
 
+def test_quarantine_splits_a_line_once(spark, sf_small):
+    lines = tables.crawl_lines(spark, sf_small)
+    optimized = parse.quarantine_reasons(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("regexp_replace(") == 1
+
+
 def test_top_k_avoids_full_sort(spark, sf_small):
     p = plan(store_graph.degree_preview(spark, sf_small))
     assert "TakeOrderedAndProject" in p
