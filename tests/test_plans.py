@@ -29,6 +29,11 @@ def test_quarantine_splits_a_line_once(spark, sf_small):
     assert optimized.count("regexp_replace(") == 1
 
 
+def test_edges_of_all_rows_look_up_only_listed_ids(spark, sf_small):
+    optimized = crawl_load.build_edges_from_rows(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("Join LeftSemi") == 1
+
+
 def test_top_k_avoids_full_sort(spark, sf_small):
     p = plan(store_graph.degree_preview(spark, sf_small))
     assert "TakeOrderedAndProject" in p
