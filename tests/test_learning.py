@@ -9,6 +9,9 @@ from math import log
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from relgraph.operators import prediction
@@ -103,3 +106,14 @@ def test_linked_videos_have_similar_vectors(spark):
     linked = np.mean([likeness(a, b) for a, b in edges if a != "hub"])
     others = np.mean([likeness(*random.sample(sorted(first), 2)) for _ in range(2000)])
     assert linked > others + 0.3
+
+
+def test_scoring_sends_no_model_to_tasks(spark):
+    rows = spark.createDataFrame([(f"a{i}", f"b{i}", i % 5, i / 7, float(i % 3), i % 2 * 1.0, 0.0, float(i % 4 == 0)) for i in range(40)],
+                                 "a string, b string, common int, rarity double, popularity double, same_category double, same_uploader double, label double")
+    inputs = rows.columns[2:-1]
+    model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression()]).fit(rows)
+    scored = prediction.score_links(model, rows.drop("label"))
+    assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    own = {r["a"]: r["probability"][1] for r in model.transform(rows).collect()}
+    assert all(abs(r["score"] - own[r["a"]]) < 1e-9 for r in scored.collect())
