@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from relgraph.operators.iterate import written as stored
-from relgraph.session import shuffle_partitions
+from relgraph.session import release_shuffles, shuffle_partitions
 
 #: ASCII white space, which separates words.
 SPACES = " \t\n\x0b\x0c\r"
@@ -30,16 +29,6 @@ def with_safe_names(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column
     return docs.toDF(*names.values()), [F.col(f"`{new}`").alias(old) for old, new in names.items()]
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    Spark deletes them when the JVM collects the plans that made them, by
-    default as late as every 30 minutes.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def utf8_size(text: Column) -> Column:
     """Bytes of ``text`` in UTF-8; 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint")
