@@ -179,6 +179,17 @@ def test_distance_distribution_close_to_exact(spark):
     assert sum(len(s) - 1 for s in r.values()) == total
 
 
+def test_distances_counted_in_slices_agree(spark, monkeypatch):
+    ids, edges = random_graph(8, n=30, m=40)
+    v, e = frames(spark, ids, edges)
+    links = sum(a != b for a, b in edges)
+    whole = {x.distance: x.pairs for x in paths.distance_distribution(v, e, lg_k=9).collect()}
+    monkeypatch.setattr(paths, "ROUND_BYTES", links << 8)  # two slices
+    sliced = {x.distance: x.pairs for x in paths.distance_distribution(v, e, lg_k=9).collect()}
+    assert sum(p for d, p in sliced.items() if d) == pytest.approx(sum(p for d, p in whole.items() if d), rel=0.05)
+    assert sliced[None] == pytest.approx(whole[None], rel=0.05)
+
+
 def test_monte_carlo_close_to_pagerank(spark):
     ids, edges = random_graph(9)
     v, e = frames(spark, ids, edges)
