@@ -30,7 +30,6 @@ from relgraph.session import shuffle_partitions
 HASHES, TREES, DEPTH = 64, 16, 3  # hashes in a signature; sorted orders; shortest common prefix
 NEIGHBOURS = 6  # rows after a row in a sorted order that it is compared with
 COUNTERS = 1 << 22  # hashed counters that tell rare word sequences from common ones
-COUNTED = 8  # one in so many documents is counted; the counts only set an order
 LEAST_BITS, BITS = 128, 1024  # a sketch that bounds how far two sets differ has as many bits as the set members, within these
 CELL = 4096  # documents with the same word sequence that one group compares with the others
 MARGIN = 0.2  # four standard errors of a similarity estimated from 64 hashes
@@ -89,7 +88,7 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """About how common word sequences are, by the top bits of their hashes."""
+    """How common word sequences are in all documents, by the top bits of their hashes; 65,535 stands for more."""
     width = 1 << 16
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,15 +97,14 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
             for text in frame["text"]:
                 np.add.at(counts, _counter(shingles(text or "", words)), 1)
         if counts.any():
-            yield pd.DataFrame({"part": range(COUNTERS // width), "counts": [c.tobytes() for c in counts.astype(np.uint32).reshape(-1, width)]})
+            yield pd.DataFrame({"part": range(COUNTERS // width), "counts": [c.tobytes() for c in np.minimum(counts, 65535).astype(np.uint16).reshape(-1, width)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in rows["counts"])
+        total = sum(np.frombuffer(c, np.uint16).astype(np.int64) for c in rows["counts"])
         return pd.DataFrame({"part": rows["part"][:1], "counts": [np.minimum(total, 65535).astype(np.uint16).tobytes()]})
 
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0).select("text")
     found = np.zeros((COUNTERS // width, width), np.uint16)
-    for row in some.mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary").collect():
+    for row in docs.select("text").mapInPandas(count, "part int, counts binary").groupBy("part").applyInPandas(add, "part int, counts binary").collect():
         found[row["part"]] = np.frombuffer(row["counts"], np.uint16)
     return found.reshape(-1)
 

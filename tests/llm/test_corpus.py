@@ -295,3 +295,9 @@ def test_clean_texts_are_kept_without_labels_or_in_many_languages(spark):
     texts[100] = " ".join(" ".join(random.Random(5).choices(words, k=40)) for words in own.values())
     kept = crf_language.keep_recognised(documents(spark, texts, langs), least=0.6)
     assert {r["doc_id"] for r in kept.collect()} == set(texts)
+
+
+def test_word_sequences_are_counted_in_all_documents(spark):
+    docs = spark.createDataFrame([(i, "one and the same text") for i in range(50)], "doc_id long, text string")
+    counts = lsh_forest._frequencies(docs, 3)
+    assert counts[lsh_forest._counter(lsh_forest.shingles("one and the same text", 3))].tolist() == [50, 50, 50]
