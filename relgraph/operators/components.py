@@ -16,6 +16,7 @@ from relgraph.operators.contraction import contract
 from relgraph.operators.graph import undirected_pairs
 from relgraph.operators.hubs import Hubs
 from relgraph.operators.iterate import cut, cut_observed, pinned, written
+from relgraph.operators.numbers import numbered, numbered_links
 
 
 def _min_label_fixpoint(labels: DataFrame, links: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -73,10 +74,12 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
     trimming places them without a colouring pass.
 
     Links are kept by their source, whose list is short; joins on the listed
-    video deal the links of a hub to several tasks.
+    video deal the links of a hub to several tasks.  The rounds know videos by
+    numbers that are in the order of their ids.
     """
-    remaining = pinned(ids.select("video_id"), "video_id")
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    names = numbered(ids)
+    remaining = pinned(names.select(F.col("number").alias("video_id")), "video_id")
+    links = written(numbered_links(edges.where(F.col("src") != F.col("dst")), names), "links")
     hubs = Hubs(links, "dst")
     links = pinned(hubs.deal(links), "src")
     done = None
@@ -114,8 +117,11 @@ def strongly_connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame
         links = pinned(inner.join(placed.select(F.col("video_id").alias("src")), "src", "left_anti")
                        .join(hubs.copies(placed.select("video_id")), hubs.keys, "left_anti"), "src")
     if done is None:
-        done = ids.select("video_id", F.col("video_id").alias("component")).limit(0)
-    return with_component_size(done)
+        done = remaining.select("video_id", F.col("video_id").alias("component"))
+    sizes = done.groupBy(F.col("component").alias("number")).agg(F.count(F.lit(1)).alias("component_size")).join(names, "number")
+    sizes = sizes.select(F.col("number").alias("root"), F.col("video_id").alias("component"), "component_size")
+    placed = done.select(F.col("video_id").alias("number"), F.col("component").alias("root")).join(names, "number")
+    return placed.join(sizes, "root").select("video_id", "component", "component_size")
 
 
 def _trim(remaining: DataFrame, links: DataFrame, hubs: Hubs):
