@@ -11,10 +11,11 @@ vertex without in-edges scores exactly ``1 - d`` and none scores less.  The
 job stops after ``max_rounds`` rounds, or after the first round whose largest
 change is below ``tolerance``.
 
-Each round is one join of the edge table (pre-partitioned by source) with the
-score table (partitioned by id), one aggregation by target that is combined
-on the map side, and one join back to every vertex; the new scores are then
-checkpointed.
+Each round is one join of the lists of targets (pre-partitioned by source)
+with the score table (partitioned by vertex), one aggregation by target that
+is combined on the map side, and one join back to every vertex; the new scores
+are then checkpointed.  Rounds know vertices by numbers, which are shorter than
+ids.
 """
 
 from __future__ import annotations
@@ -22,18 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relgraph.operators.iterate import cut, cut_observed, pinned
-
-
-def _links(edges: DataFrame) -> DataFrame:
-    """Edges with their source's out-degree, partitioned by source.
-
-    The edges are pinned first; the out-degree count and the join back then
-    run on that partitioning without another shuffle.
-    """
-    by_src = pinned(edges.select("src", "dst"), "src")
-    outdeg = by_src.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("outdeg"))
-    return cut(by_src.join(outdeg, "src"))
+from relgraph.operators.hubs import Hubs
+from relgraph.operators.iterate import cut_observed, pinned, written
+from relgraph.operators.numbers import listed, numbered, numbered_links
 
 
 def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float = 0.85,
@@ -46,14 +38,20 @@ def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float
     ``history`` is a list, one ``(round, largest change, score sum)`` tuple
     per round is appended to it.
     """
-    links = _links(edges)
-    scores = pinned((start if start is not None else base.select("video_id", F.col("base").alias("score")))
-                    .join(base, "video_id"), "video_id")
+    names = numbered(ids)
+    links = written(numbered_links(edges, names), "links")
+    hubs = Hubs(links, "src")
+    lists = listed(links, hubs)
+    outdeg = links.groupBy(F.col("src").alias("number")).agg(F.count(F.lit(1)).cast("double").alias("outdeg"))
+    scores = (base.withColumn("score", F.col("base")) if start is None else base.join(start, "video_id")).join(names, "video_id")
+    scores = pinned(scores.join(outdeg, "number", "left")
+                    .select(F.col("number").alias("video_id"), "base", "outdeg", "score"), "video_id")
     for _ in range(max_rounds):
-        contrib = (links.join(scores.select(F.col("video_id").alias("src"), "score"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("score") / F.col("outdeg")).alias("incoming")))
+        shares = hubs.copies(scores.select("video_id", (F.col("score") / F.col("outdeg")).alias("share")))
+        contrib = (lists.join(shares, hubs.keys).select("share", F.explode("others").alias("dst"))
+                   .groupBy("dst").agg(F.sum("share").alias("incoming")))
         new = (scores.join(contrib, scores.video_id == contrib.dst, "left")
-               .select("video_id", "base",
+               .select("video_id", "base", "outdeg",
                        (F.col("base") + F.lit(damping) * F.coalesce("incoming", F.lit(0.0))).alias("score"),
                        F.col("score").alias("previous")))
         new, seen = cut_observed(new, change=F.max(F.abs(F.col("score") - F.col("previous"))),
@@ -61,10 +59,10 @@ def propagate(ids: DataFrame, edges: DataFrame, base: DataFrame, damping: float
         change = seen["change"] if seen["change"] is not None else 0.0
         if history is not None:
             history.append((len(history) + 1, float(change), float(seen["total"] or 0.0)))
-        scores = new.select("video_id", "base", "score")
+        scores = new.select("video_id", "base", "outdeg", "score")
         if tolerance > 0 and change < tolerance:
             break
-    return scores.select("video_id", "score")
+    return scores.select(F.col("video_id").alias("number"), "score").join(names, "number").select("video_id", "score")
 
 
 def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, max_rounds: int = 20,
