@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 from relgraph.operators.graph import undirected_pairs
 from relgraph.operators.hubs import Hubs
 from relgraph.operators.iterate import cut_observed, pinned, written
+from relgraph.operators.numbers import listed, numbered, numbered_links
 
 
 def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``(video_id, core)`` in the undirected view; isolated vertices get 0."""
-    links = written(undirected_pairs(edges).select(F.col("a").alias("src"), F.col("b").alias("dst")), "pairs")
+    names = numbered(ids)
+    pairs = undirected_pairs(numbered_links(edges, names))
+    links = written(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")), "pairs")
     hubs = Hubs(links, "src")
-    links = pinned(hubs.deal(links), *hubs.keys)
+    lists = listed(links, hubs)
     degree = links.groupBy(F.col("src").alias("video_id")).agg(F.count(F.lit(1)).alias("d"))
-    est = pinned(ids.join(degree, "video_id", "left")
+    est = pinned(names.select(F.col("number").alias("video_id")).join(degree, "video_id", "left")
                  .select("video_id", F.coalesce("d", F.lit(0)).cast("bigint").alias("core")), "video_id")
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
@@ -38,7 +41,8 @@ def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> D
         # Neighbour values are counted per (vertex, value) straight from the
         # edge join, combined map-side; the vertex's own estimate caps the
         # h-index afterwards (min(own, h) equals the h-index of capped values).
-        offers = (links.join(hubs.copies(est.select("video_id", F.col("core").alias("x"))), hubs.keys)
+        offers = (lists.join(hubs.copies(est.select("video_id", F.col("core").alias("x"))), hubs.keys)
+                  .select("x", F.explode("others").alias("dst"))
                   .groupBy("dst", "x").agg(F.count(F.lit(1)).alias("n")))
         running = F.sum("n").over(Window.partitionBy("dst").orderBy(F.col("x").desc()))
         h = (offers.withColumn("reach", running)
@@ -52,4 +56,5 @@ def k_core(ids: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> D
         est = new.select("video_id", "core")
         if not changed:
             break
-    return est
+    found = names.join(est.withColumnRenamed("video_id", "number"), "number").select("video_id", "core")
+    return ids.join(found, "video_id", "left").select("video_id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
