@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from relgraph.llm.tables import running_totals, stored, table
 from relgraph.llm.word_tokens import WordEncoder, default_tokenizer
-from relgraph.session import new_work_dir, shuffle_partitions
+from relgraph.session import new_work_dir, settings, shuffle_partitions
 
 _MAGIC = b"WVMX1\n"
 _BLOCK = 512  # bits between two kept counts
+_BATCH = 500  # texts sent to Python at once
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(1).astype(np.int64)
 
 
@@ -172,8 +173,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     ordered = (docs.select("doc_id", "text").repartitionByRange(shuffle_partitions(docs.sparkSession), "doc_id")
                .sortWithinPartitions("doc_id"))
-    (ordered.mapInArrow(files, "file binary").select(F.col("file").cast("string"))
-     .write.option("maxRecordsPerFile", 1).text(folder))
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(_BATCH)}):
+        (ordered.mapInArrow(files, "file binary").select(F.col("file").cast("string"))
+         .write.option("maxRecordsPerFile", 1).text(folder))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,8 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_file: str, kept: int = 400_000):
+        # A task has one core: more threads would only hold memory of their own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kept = kept

@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import subprocess
+import sys
 import zlib
 from itertools import combinations
 
@@ -89,6 +91,19 @@ def test_section_counts_add_up(spark):
     assert token_spans.owners(np.array([2, 2]), np.array([5, 4]), np.array([3, 9])).tolist() == [1, 0]
 
 
+def test_encoding_starts_no_threads():
+    code = """if True:
+        import os
+        from relgraph.llm.word_tokens import WordEncoder, default_tokenizer
+        encoder, before = WordEncoder(default_tokenizer()), len(os.listdir("/proc/self/task"))
+        encoder.encode([" ".join(f"w{i}x{j}" for j in range(3000)) for i in range(5)])
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    plain = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    plain["PYTHONPATH"] = os.pathsep.join(sys.path)
+    done = subprocess.run([sys.executable, "-c", code], env=plain, capture_output=True, text=True, check=True)
+    assert done.stdout.split() == ["0"]
+
+
 def test_repeats_match_brute_force(spark):
     random.seed(2)
     parts = [sentence(i, 25) for i in range(5)]
