@@ -43,9 +43,9 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if not len(ids) or ids.max() < 1 << 16 else np.uint32)
         planes = []
         for bit in range(int(ids.max()).bit_length() - 1 if len(ids) else -1, -1, -1):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
         return cls(len(ids), planes)
 
     def _ones_before(self, level: int, i: int) -> int:
@@ -153,18 +153,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, run = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end, doc_ids, ids, held = np.array([end_id], np.uint32), [], [], 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):  # only these texts become Python strings
-                rows = batch.slice(at, 200)
-                texts = [text or "" for text in rows.column("text").to_pylist()]
-                for doc_id, found in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    doc_ids.append(doc_id)
-                    ids.append(np.concatenate([found, end]))
-                    held += len(ids[-1])
-                    if held >= tokens_per_file:
-                        yield packed(part, run, doc_ids, ids)
-                        run, doc_ids, ids, held = run + 1, [], [], 0
-        if doc_ids:
+
+        def texts() -> Iterator[str]:  # read ahead of ``ids``
+            for batch in batches:
+                doc_ids.extend(batch.column("doc_id").to_pylist())
+                yield from (text or "" for text in batch.column("text").to_pylist())
+
+        for found in encoder.stream(texts()):
+            ids.append(np.concatenate([found, end]))
+            held += len(ids[-1])
+            if held >= tokens_per_file:
+                yield packed(part, run, doc_ids[:len(ids)], ids)
+                del doc_ids[:len(ids)]
+                run, ids, held = run + 1, [], 0
+        if ids:
             yield packed(part, run, doc_ids, ids)
 
     def packed(part, run, doc_ids, ids) -> pa.RecordBatch:

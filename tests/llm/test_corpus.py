@@ -91,6 +91,23 @@ def test_section_counts_add_up(spark):
     assert token_spans.owners(np.array([2, 2]), np.array([5, 4]), np.array([3, 9])).tolist() == [1, 0]
 
 
+def test_words_are_kept_without_the_marks_after_them():
+    encoder = WordEncoder(default_tokenizer())
+    texts = ["a word, a word. A word; (a word)\nword's word", "a word! word\n\n1word", "it's  'so' \u3000 x\u00b2 <|endoftext|>'s"]
+    library = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [found.ids for found in library]
+    assert sorted(piece for piece in encoder.known if "word" in piece) == [" word", "word"]
+
+
+def test_tokenizers_that_cut_otherwise_get_whole_texts(tmp_path):
+    from tokenizers import Tokenizer, pre_tokenizers
+    library, text = Tokenizer.from_file(default_tokenizer()), "one two\nthree four"
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    library.save(str(tmp_path / "spaced.json"))
+    found = WordEncoder(str(tmp_path / "spaced.json")).encode([text])[0].tolist()
+    assert found == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_starts_no_threads():
     code = """if True:
         import os
