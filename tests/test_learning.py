@@ -115,5 +115,6 @@ def test_scoring_sends_no_model_to_tasks(spark):
     model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), LogisticRegression()]).fit(rows)
     scored = prediction.score_links(model, rows.drop("label"))
     assert "UDF" not in scored._jdf.queryExecution().optimizedPlan().toString()
-    own = {r["a"]: r["probability"][1] for r in model.transform(rows).collect()}
+    assembler, fitted = model.stages
+    own = {r["a"]: fitted.predictProbability(r["features"])[1] for r in assembler.transform(rows).collect()}
     assert all(abs(r["score"] - own[r["a"]]) < 1e-9 for r in scored.collect())
