video_history: parse crawl rows once and number versions where they are found

Symptom: Every crawl line was parsed twice, and whole rows were shuffled four times to find, number and mark the versions of a video.
Evidence: Two stages of equal length parsed all 453,000 lines, one only to sample them for the ranges. 4.5 million rows were read and 515 MB shuffled.
Fix: Parsed rows are kept on disk until their ranges are cut. The pass that finds versions also numbers them within their range; a table of at most two videos a range carries numbers over to the next ranges and tells where a later version follows.
Effect: at 1 GB of input CPU 766 -> 698 s, shuffle 5.17 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 7.01 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 243 -> 151 MB; at 6 GB of input CPU 3333 -> 2137 s, shuffle 31.05 -> 14.15 GB, spill 0.00 -> 0.00 GB, read 47.28 -> 41.87 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 487 -> 235 MB; with hot keys, at 1 GB of input CPU 846 -> 591 s, shuffle 5.17 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 7.01 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 243 -> 151 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,33 +24,36 @@ def versions(rows: DataFrame) -> DataFrame:
 
     Lines are cut into sorted ranges, so a video on very many lines spreads
     over several tasks.  A range takes the last line of the range before it to
-    compare with, and the number of versions its first video had until then.
+    compare with.  Its versions are numbered by themselves, and those of a video
+    that goes on in other ranges are moved by the versions it has before.
     """
     order = ("video_id", *LINE_ORDER)
     state = F.struct("video_id", *VERTEX_PROPERTIES)
-    ranged = in_ranges(rows.where(F.col("video_id").isNotNull()), *order)
-    across = Window.orderBy("_range")  # over a row for each range
+    # Spark takes the rows twice to cut ranges, first for a sample.  On disk they take no memory from its sorts.
+    known = rows.where(F.col("video_id").isNotNull()).persist(StorageLevel.DISK_ONLY)
+    ranged = in_ranges(known, *order)
+    known.unpersist()
     ends = ranged.groupBy("_range").agg(F.max_by(state, F.struct(*order)).alias("_end"))
-    borders = ends.select("_range", F.lag("_end").over(across).alias("_border"))
+    borders = ends.select("_range", F.lag("_end").over(Window.orderBy("_range")).alias("_border"))  # a row for each range
     within = Window.partitionBy("_range").orderBy(*order)
-    before = F.when(F.row_number().over(within) == 1, F.col("_border")).otherwise(F.lag(state).over(within))
-    changed = (ranged.join(F.broadcast(borders), "_range").withColumn("_before", before)
-               .where(~state.eqNullSafe(F.col("_before"))).drop("_border", "_before"))
-    opened = written(changed, "versions")
-
-    # Versions of each range's last video, summed up over the ranges that end with it.
-    counts = opened.groupBy("_range", "video_id").agg(F.count(F.lit(1)).alias("_n"))
-    lasts = ends.select("_range", F.col("_end.video_id").alias("video_id")).join(counts, ["_range", "video_id"], "left")
-    summed = lasts.select("_range", "video_id", F.sum(F.coalesce("_n", F.lit(0))).over(
-        Window.partitionBy("video_id").orderBy("_range")).alias("_sum"))
-    carried = summed.select("_range", F.lag("video_id").over(across).alias("_last"), F.lag("_sum").over(across).alias("_sum"))
-    number = F.row_number().over(Window.partitionBy("_range", "video_id").orderBy(*LINE_ORDER))
-    numbered = opened.join(F.broadcast(carried), "_range").withColumn(
-        "version", (number + F.when(F.col("video_id") == F.col("_last"), F.col("_sum")).otherwise(0)).cast("int"))
-    numbered = written(numbered.drop("_range", "_last", "_sum"), "numbered-versions")
-    newest = numbered.groupBy("video_id").agg(F.max("version").alias("_newest"))
-    return numbered.join(newest, "video_id").select(
-        "video_id", "version", *LINE_ORDER, "seen_at", (F.col("version") == F.col("_newest")).alias("is_current"), *VERTEX_PROPERTIES)
+    compared = ranged.withColumn("_first", F.row_number().over(within) == 1).withColumn("_before", F.lag(state).over(within))
+    before = F.when(F.col("_first"), F.col("_border")).otherwise(F.col("_before"))
+    changed = (compared.join(F.broadcast(borders), "_range").where(~state.eqNullSafe(before))
+               .drop("_first", "_before", "_border"))
+    own = Window.partitionBy("_range", "video_id").orderBy(*LINE_ORDER)
+    opened = written(changed.withColumn("_number", F.row_number().over(own))
+                     .withColumn("_last", F.lead("_range").over(own).isNull()), "versions")
+
+    # Only the first and the last video of a range can have versions in others.
+    video = F.struct("video_id", "_number")
+    outer = opened.where("_last").groupBy("_range").agg(F.array_distinct(F.array(F.min(video), F.max(video))).alias("_outer"))
+    across = Window.partitionBy("video_id").orderBy("_range")
+    spread = outer.select("_range", F.inline("_outer")).select(
+        "_range", "video_id", (F.sum("_number").over(across) - F.col("_number")).alias("_earlier"),
+        F.lead("_range").over(across).isNotNull().alias("_goes_on"))
+    return opened.join(F.broadcast(spread), ["_range", "video_id"], "left").select(
+        "video_id", (F.col("_number") + F.coalesce("_earlier", F.lit(0))).cast("int").alias("version"), *LINE_ORDER, "seen_at",
+        (F.col("_last") & ~F.coalesce("_goes_on", F.lit(False))).alias("is_current"), *VERTEX_PROPERTIES)
 
 
 def merge_history(history: DataFrame, rows: DataFrame) -> DataFrame:

@@ -117,3 +117,21 @@ def test_history_of_a_video_on_very_many_lines(spark, scratch):
     for part in (rows.where("file_seq < 2"), rows, rows):  # a first part, everything, and everything again
         recorded = load_jobs.record_history(part, store_root)
     assert shape(recorded) == expected
+
+
+def test_history_parses_once_and_carries_versions_over_unchanged_ranges(spark):
+    # One video fills several ranges without a change in most of them, and has versions before and after.
+    views = [1, 2] + [3] * 4000 + [None, None, 3]
+    lines = [("long", 0, i, v) for i, v in enumerate(views)] + [("a", 0, 9000, 5), ("z", 0, 9001, 5), ("z", 1, 1, 5), (None, 0, 9002, 5)]
+    rows, computed = rows_of(spark, lines), spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            computed.add(len(frame))
+            yield frame
+
+    found = history.versions(rows.mapInPandas(counted, rows.schema)).orderBy("video_id", "version").collect()
+    assert [(r["video_id"], r["version"], r["line_no"], r["views"], r["is_current"]) for r in found] == [
+        ("a", 1, 9000, 5, True), ("long", 1, 0, 1, False), ("long", 2, 1, 2, False), ("long", 3, 2, 3, False),
+        ("long", 4, 4002, None, False), ("long", 5, 4004, 3, True), ("z", 1, 9001, 5, True)]
+    assert computed.value == len(lines)
