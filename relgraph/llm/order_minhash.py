op7_order_minhash: number repeated k-mers without a Python object for each one

Symptom: Nearly all CPU time went into Python, most of it into telling repeated k-mers of a text apart.
Evidence: Python took 615 of 670 task seconds a GB. Of about 1.5 ms for a text of 2,400 characters, 0.2 ms went into a stable argsort and 0.7 ms into a list that unpacked the place of each distinct k-mer from an array.
Fix: The places stay in numpy arrays. K-mers are sorted by the faster plain argsort, and equal ones are then put into text order by sorting their positions. Arrays are reused.
Effect: at 0.6 GB of input CPU 762 -> 699 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6931 -> 5150 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 98 -> 94 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 483 -> 409 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -20,6 +20,7 @@ K = 8  # characters in a k-mer
 BINS = 64  # tuples in a fingerprint
 TUPLE = 2  # k-mers in a tuple
 _BASE = 0x9E3779B97F4A7C15
+_BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(58)  # smallest hash of each bin
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -35,7 +36,8 @@ def kmers(text: str, k: int = K) -> np.ndarray:
     k = min(k, len(chars))
     found = np.zeros(len(chars) - k + 1, np.uint64)
     for i in range(k):
-        found = found * np.uint64(_BASE) + chars[i:len(chars) - k + 1 + i]
+        found *= np.uint64(_BASE)
+        found += chars[i:len(chars) - k + 1 + i]
     return found
 
 
@@ -49,18 +51,21 @@ def fingerprint(text: str) -> np.ndarray:
     if not text:
         return out
     found = kmers(text)
-    order = np.argsort(found, kind="stable")
+    order = np.argsort(found)
     ranked = found[order]
-    first = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-    starts = np.flatnonzero(first)
-    number = np.arange(len(ranked)) - np.repeat(starts, np.diff([*starts, len(ranked)]))
-    hashes = np.empty_like(found)
-    hashes[order] = _mix(ranked + number.astype(np.uint64) * np.uint64(_BASE))
+    first = np.append(True, ranked[1:] != ranked[:-1])
+    start = np.flatnonzero(first)[np.cumsum(first) - 1]  # where the k-mers equal to each one begin
+    order += start * len(found)
+    order.sort()  # brings equal k-mers into text order, faster than a stable argsort
+    order -= start * len(found)
+    ranked += (np.arange(len(found)) - start).astype(np.uint64) * np.uint64(_BASE)
+    hashes = found  # the k-mers are not needed any more
+    hashes[order] = _mix(ranked)
+    del ranked, start
 
     # The bin is in the top bits, so one sort brings each bin's smallest hashes first.
     order = np.argsort(hashes)
-    bins = (hashes[order] >> np.uint64(58)).astype(np.int64)
-    starts = np.searchsorted(bins, np.arange(BINS + 1))
+    starts = np.append(np.searchsorted(hashes[order], _BIN_STARTS), len(hashes))
     places = starts[:-1, None] + np.arange(TUPLE)
     held = places < starts[1:, None]
     at = np.where(held, order[np.minimum(places, len(order) - 1)], len(found))

@@ -10,7 +10,9 @@ import os
 import random
 import subprocess
 import sys
+import tracemalloc
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -257,6 +259,48 @@ def test_fingerprints_follow_edits(spark):
     assert order_minhash.likeness(*map(order_minhash.fingerprint, (a, moved))) < 1
 
 
+def plain_fingerprint(text):
+    """The fingerprint, worked out k-mer by k-mer."""
+    mask, base = 2 ** 64 - 1, 0x9E3779B97F4A7C15
+
+    def mix(x):
+        x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & mask
+        x = (x ^ (x >> 27)) * 0x94D049BB133111EB & mask
+        return x ^ (x >> 31)
+
+    seen, bins = Counter(), [[] for _ in range(order_minhash.BINS)]
+    for place in range(max(len(text) - order_minhash.K, 0) + 1 if text else 0):
+        kmer = 0
+        for char in text[place:place + order_minhash.K]:
+            kmer = (kmer * base + mix(ord(char) + 1)) & mask
+        found = mix((kmer + seen[kmer] * base) & mask)
+        seen[kmer] += 1
+        bins[found >> 58].append((found, place))
+    out = []
+    for held in bins:
+        ordered = [x for _, x in sorted((place, x) for x, place in sorted(held)[:order_minhash.TUPLE])]
+        value = 0
+        for i, x in enumerate([*ordered, *[0] * (order_minhash.TUPLE - len(ordered))]):
+            value = mix((value * base + x + i) & mask)
+        out.append(value & 0xFFFFFFFF | 1 if held else 0)
+    return out
+
+
+def test_fingerprints_of_repeated_short_and_odd_texts():
+    for text in ("", "a", "short", "a" * 8, "a" * 900, "again and " * 90, "é\U0001F600\0 \n" * 40, sentence(3, 400)):
+        assert order_minhash.fingerprint(text).tolist() == plain_fingerprint(text), text[:20]
+
+
+def test_a_fingerprint_of_a_long_text_takes_little_memory():
+    long = "".join(random.Random(4).choices("abcdefghij ", k=200_000))
+    order_minhash.fingerprint("loads what the first call needs")
+    tracemalloc.start()
+    order_minhash.fingerprint(long)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 70 * len(long)  # eight numbers for each character
+
+
 def test_mix_meets_targets(spark):
     texts = {i: sentence(i, 5 + i % 90) for i in range(600)} | {700: None, 701: ""}
     sources = {i: ["a", "b", None][i % 3] for i in range(600)} | {700: "empty"}
